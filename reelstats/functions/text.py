@@ -74,7 +74,7 @@ def repair_utf8(raw: Column) -> Column:
 
 
 def strip_one_trailing_cr(text: Column) -> Column:
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def split_fields(text: Column, sep: str, n: int) -> list[Column]:

@@ -25,7 +25,8 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     or films, with a map-side partial aggregation.
     """
     others = [c for c in ratings.columns if c != "rating_id"]
-    first = F.min(F.struct(*[F.col(c) for c in (["loaded_at"] if "loaded_at" in others else []) + others]))
+    order = (["loaded_at"] if "loaded_at" in others else []) + [c for c in others if c != "loaded_at"]
+    first = F.min(F.struct(*[F.col(c) for c in order]))
     out = ratings.groupBy("rating_id").agg(first.alias("r")).select("rating_id", *[F.col(f"r.{c}").alias(c) for c in others])
     return out.withColumn("usable", usable(F.col("rating")))
 

@@ -66,7 +66,7 @@ def multi_hot_movie_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct rating_ids with a usable flag; writes the table and quarantines unusable rows."""
     ws = Workspace.create(spark, "dedupe_ratings")
-    deduped = ws.write(dedupe_ratings(read_ratings(spark, base_dir)), "ratings", partition_by="usable")
+    deduped = ws.write(dedupe_ratings(read_ratings(spark, base_dir)), "ratings")
     ws.write(deduped.where(~F.col("usable")), "quarantine")
     return deduped.select("rating_id", "user_id", "movie_id", "rating", "rated_at", "loaded_at", "usable")
 

@@ -23,6 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.util import join_per_group
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -35,15 +36,10 @@ def sample_hash(id_col: Column, seed: int) -> Column:
 
 
 def stratum_cuts(df: DataFrame, target: str, group: Sequence[str] = ()) -> DataFrame:
-    """Distinct quartile cut points of ``target`` per group (exact, interpolated).
-
-    Values are pre-counted so the exact percentile works on distinct values
-    with frequencies rather than on every row.
-    """
-    counts = df.groupBy(*group, target).agg(F.count(F.lit(1)).alias("__w"))
-    cuts = counts.groupBy(*group).agg(
-        F.percentile(F.col(target), QUARTILES, F.col("__w")).alias("__q")
-    )
+    """Distinct quartile cut points of ``target`` per group (exact, interpolated),
+    found by distributed rank selection."""
+    q = exact_quantiles(df, target, QUARTILES, group)
+    cuts = q.groupBy(*group).agg(F.array_sort(F.collect_list("value")).alias("__q"))
     return cuts.select(*group, F.array_distinct(F.col("__q")).alias("__cuts"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.bins import bin_centre, bin_index
 from reelstats.functions.time import days_since_epoch
 from reelstats.operators.features import FEATURE_COLUMNS, with_review_week
+from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.ratings import usable_ratings
 from reelstats.plans.prepare import prepared
 from reelstats.sources.tables import read_ratings
@@ -48,19 +49,6 @@ def rank_by_count(df: DataFrame, count_col: str, tie: str, name: str = "rank") -
     return df.join(offsets, count_col).withColumn(name, F.col("__before") + within).drop("__before")
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: list[float], group: list[str]) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group.
-
-    Values are counted first so the percentile aggregate holds distinct
-    values with their frequencies; nulls are left out.
-    """
-    counted = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__w"))
-    q = counted.groupBy(*group).agg(F.percentile(F.col(value).cast("double"), probs, F.col("__w")).alias("__q"))
-    return q.select(*group, F.posexplode("__q").alias("__i", "value")).select(
-        *group, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("__i") + 1).alias("p"), "value"
-    )
-
-
 def whole_vs_half_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     r = F.col("rating")
     whole = F.count_if(r.isin(1.0, 2.0, 3.0, 4.0, 5.0))

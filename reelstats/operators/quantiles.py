@@ -48,23 +48,31 @@ def _range_rows(
     )
 
 
+def value_stats(values: DataFrame, group: Sequence[str]) -> list:
+    """(group, n, lo, hi) per group of ``values`` (one row per group)."""
+    g = list(group)
+    return values.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min("__v").alias("lo"), F.max("__v").alias("hi")).collect()
+
+
 def order_statistics(
     values: DataFrame,
-    wanted: DataFrame,
+    wanted: dict[tuple, list[int]],
     group: Sequence[str],
+    stats: list | None = None,
     rank_limit: int = 200_000,
     buckets: int = BUCKETS,
-) -> DataFrame:
-    """Values at 0-based ranks: ``values`` has (group, __v) without nulls and
-    ``wanted`` has (group, k); returns (group, k, value)."""
+) -> dict[tuple, float]:
+    """Values at 0-based ranks.  ``values`` has (group, __v) without nulls,
+    ``wanted`` maps a group key tuple to its ranks; returns {(group..., k): value}."""
     spark: SparkSession = values.sparkSession
     g = list(group)
-    stats = values.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min("__v").alias("lo"), F.max("__v").alias("hi"))
+    stats = stats if stats is not None else value_stats(values, g)
     # Each wanted rank with its current search range and its rank inside that range.
-    state = [
-        {**{c: r[c] for c in g}, "k": r["k"], "lo": r["lo"], "hi": r["hi"], "kr": r["k"], "cnt": r["n"]}
-        for r in _join(wanted, stats, g).select(*g, "k", "lo", "hi", "n").collect()
-    ]
+    state = []
+    for r in stats:
+        key = tuple(r[c] for c in g)
+        for k in sorted(set(wanted.get(key, []))):
+            state.append({**{c: r[c] for c in g}, "k": k, "lo": r["lo"], "hi": r["hi"], "kr": k, "cnt": r["n"]})
     done: list[dict] = []
     group_fields = [f for f in values.schema.fields if f.name in g]
     range_schema = StructType([*group_fields, StructField("lo", DoubleType()), StructField("hi", DoubleType())])
@@ -108,8 +116,7 @@ def order_statistics(
         found = ranked.join(F.broadcast(picks), [*g, "lo", "hi", "__rn"]).select(*g, "k", F.col("__v").alias("value"))
         done.extend({**{c: r[c] for c in g}, "k": r["k"], "value": r["value"]} for r in found.collect())
 
-    out_schema = StructType([*group_fields, StructField("k", LongType()), StructField("value", DoubleType())])
-    return spark.createDataFrame([tuple(d[c] for c in g) + (d["k"], d["value"]) for d in done], out_schema)
+    return {tuple(d[c] for c in g) + (d["k"],): d["value"] for d in done}
 
 
 def exact_quantiles(
@@ -119,9 +126,9 @@ def exact_quantiles(
     linearly interpolated at position p * (n - 1)."""
     g = list(group)
     values = df.select(*g, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    counts = values.groupBy(*g).agg(F.count(F.lit(1)).alias("n")).collect()
+    stats = value_stats(values, g)
     targets = []
-    for r in counts:
+    for r in stats:
         n = r["n"]
         for p in probs:
             pos = p * (n - 1)
@@ -129,11 +136,10 @@ def exact_quantiles(
             targets.append((tuple(r[c] for c in g), p, lo, hi, pos - lo))
     group_fields = [f for f in values.schema.fields if f.name in g]
     spark = df.sparkSession
-    wanted = spark.createDataFrame(
-        sorted({t[0] + (k,) for t in targets for k in (t[2], t[3])}, key=repr),
-        StructType([*group_fields, StructField("k", LongType())]),
-    )
-    found = {tuple(r[c] for c in g) + (r["k"],): r["value"] for r in order_statistics(values, wanted, g, rank_limit).collect()}
+    wanted: dict[tuple, list[int]] = {}
+    for key, _, lo, hi, _ in targets:
+        wanted.setdefault(key, []).extend([lo, hi])
+    found = order_statistics(values, wanted, g, stats, rank_limit)
     rows = []
     for key, p, lo, hi, frac in targets:
         a, b = found[key + (lo,)], found[key + (hi,)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.effects import EffectModel, fit_effects, fit_mean, key_text, rmse
 from reelstats.operators.features import MODEL_KEYS
 from reelstats.operators.selection import candidate_effects, forward_select, score_candidates
-from reelstats.operators.sweep import best_penalty, penalty_grid, sweep_penalty
+from reelstats.operators.sweep import best_penalty, offset_sweep_one_fit, penalty_grid, sweep_penalty
 from reelstats.plans.prepare import prepared
 from reelstats.session import Workspace
 
@@ -197,7 +197,7 @@ def offset_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE when every effect mean carries an added constant lambda."""
     prep = prepared(spark, base_dir)
     ws = Workspace.create(spark, "offset_sweep")
-    return sweep_penalty(spark, prep.train(), prep.test(), MODEL_KEYS, PENALTY_GRID, ws, mode="offset")
+    return offset_sweep_one_fit(spark, prep.train(), prep.test(), MODEL_KEYS, PENALTY_GRID, ws)
 
 
 def shrinkage_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.effects import EffectModel, fit_effects, rmse
 from reelstats.operators.selection import forward_select, pick
-from reelstats.operators.sweep import best_penalty, penalty_grid, sweep_penalty
+from reelstats.operators.sweep import best_penalty, offset_sweep_one_fit, penalty_grid, sweep_penalty
 from reelstats.session import Workspace
 
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 2, 4.0), (3, 3, 3.0)]
@@ -126,6 +126,8 @@ def test_sweeps_match_pandas_and_offset_law(spark):
     grid = penalty_grid(0.0, 1.0, 0.25)
     shrink = {r["penalty"]: r["rmse"] for r in sweep_penalty(spark, train, test, keys, grid, Workspace.create(spark, "t-sw"), "shrink", batch=2).collect()}
     offset = {r["penalty"]: r["rmse"] for r in sweep_penalty(spark, train, test, keys, grid, Workspace.create(spark, "t-sw2"), "offset").collect()}
+    one_fit = {r["penalty"]: r["rmse"] for r in offset_sweep_one_fit(spark, train, test, keys, grid, Workspace.create(spark, "t-sw3")).collect()}
+    assert one_fit == pytest.approx(offset, abs=1e-9)
     mu0, t0 = _pandas_fit(ptrain, keys)
     base = _pandas_rmse(ptest, keys, mu0, t0)
     pred0 = pd.Series(mu0, index=ptest.index)

@@ -8,6 +8,7 @@ prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -15,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster an unset folder is an error: a machine-local folder would be
+    lost with its executor.  A single-machine session (``local`` master) that
+    names none gets a fresh private folder, so laptop runs need no setup.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder to write tables to"

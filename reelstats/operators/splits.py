@@ -5,9 +5,12 @@ coverage key taken one at a time, its value (null matching null) occurs among
 the unsampled rows.  Uncovered sampled rows either return to the kept side
 (``uncovered="return"``) or are dropped (``uncovered="drop"``).
 
-Only the sampled fraction is joined: the distinct values per key come from a
-partially aggregated scan of the unsampled rows, and the unsampled rows
-themselves are never shuffled.
+Coverage is decided on aggregates, not on joins of the rows: one
+grouping-sets aggregation over all rows (combined map-side) finds, per key,
+the values that occur only on sampled rows.  That table of uncovered values is
+small in practice, so the joins that flag held-out rows are planned as
+broadcasts when its measured size allows (AQE), and the rows themselves are
+never shuffled; when it is large Spark falls back to a shuffled join.
 """
 
 from __future__ import annotations
@@ -19,23 +22,44 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.sampling import stratified_sample
 from reelstats.operators.util import null_safe_join
+from reelstats.session import checkpoint_root
+
+# Most uncovered values per key that are broadcast to every task (a few MB);
+# beyond it the sampled rows are joined to them by shuffle instead.
+BROADCAST_VALUES_LIMIT = 1_000_000
+
+
+def uncovered_values(sampled: DataFrame, keys: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Per key, the values (null included) found on no unsampled row.
+
+    Returns (group, keys, ``__g<i>``): the row for key i has ``__g<i>`` = 0
+    and its value in column ``keys[i]``.
+    """
+    kept = (~F.col("sampled")).cast("int")
+    sets = [[*group, k] for k in keys]
+    agg = sampled.groupingSets(sets, *group, *keys).agg(
+        *[F.grouping(k).alias(f"__g{i}") for i, k in enumerate(keys)],
+        F.max(kept).alias("__kept"),
+    )
+    return agg.where(F.col("__kept") == 0).drop("__kept")
 
 
 def coverage_flags(
-    candidates: DataFrame, reference: DataFrame, keys: Sequence[str], group: Sequence[str] = ()
+    candidates: DataFrame,
+    uncovered: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
-    """Add ``covered``: every key value of the row occurs in ``reference``."""
+    """Add ``covered``: no key value of the row is among ``uncovered``."""
     out = candidates
-    flags = []
-    for i, key in enumerate(keys):
-        name = f"__cov{i}"
-        values = reference.select(*group, key).distinct().withColumn(name, F.lit(True))
-        out = null_safe_join(out, values, group, [key], "left")
-        flags.append(F.coalesce(F.col(name), F.lit(False)))
     covered = F.lit(True)
-    for f in flags:
-        covered = covered & f
-    return out.withColumn("covered", covered).drop(*[f"__cov{i}" for i in range(len(keys))])
+    for i, key in enumerate(keys):
+        name = f"__unc{i}"
+        values = uncovered.where(F.col(f"__g{i}") == 0).select(*group, key).withColumn(name, F.lit(True))
+        out = null_safe_join(out, F.broadcast(values) if broadcast else values, group, [key], "left")
+        covered = covered & F.col(name).isNull()
+    return out.withColumn("covered", covered).drop(*[f"__unc{i}" for i in range(len(keys))])
 
 
 def holdout_split(
@@ -49,18 +73,34 @@ def holdout_split(
     id_col: str = "rating_id",
     target: str = "rating",
     group: Sequence[str] = (),
+    broadcast_limit: int = BROADCAST_VALUES_LIMIT,
 ) -> DataFrame:
     """Label rows of ``df`` with ``split`` = ``keep_label`` or ``holdout_label``.
 
-    With ``uncovered="drop"`` the uncovered sampled rows are left out.
+    With ``uncovered="drop"`` the uncovered sampled rows are left out.  When
+    every key has at most ``broadcast_limit`` uncovered values, they are
+    broadcast and all rows are labelled in one map-side pass; otherwise only
+    the sampled rows are joined to them by shuffle.
     """
     if uncovered not in ("return", "drop"):
         raise ValueError("uncovered must be 'return' or 'drop'")
     sampled = stratified_sample(df, fraction, seed, id_col=id_col, target=target, group=group)
     cols = df.columns
-    kept = sampled.where(~F.col("sampled")).select(*cols)
-    held = coverage_flags(sampled.where(F.col("sampled")).select(*cols), kept, cover, group)
+    held_flag = F.col("sampled") & F.col("covered")
+    if not cover:
+        flagged = sampled.withColumn("covered", F.lit(True))
+    else:
+        checkpoint_root(df.sparkSession)
+        # Small aggregate written to the checkpoint folder: counted here, then joined.
+        unc = uncovered_values(sampled, cover, group).checkpoint()
+        sizes = unc.agg(*[F.count_if(F.col(f"__g{i}") == 0) for i in range(len(cover))]).first()
+        if max(sizes) <= broadcast_limit:
+            flagged = coverage_flags(sampled, unc, cover, group, broadcast=True)
+        else:
+            kept = sampled.where(~F.col("sampled")).withColumn("covered", F.lit(True))
+            held = coverage_flags(sampled.where(F.col("sampled")), unc, cover, group)
+            flagged = kept.unionByName(held)
     if uncovered == "drop":
-        held = held.where(F.col("covered"))
-    held = held.withColumn("split", F.when(F.col("covered"), F.lit(holdout_label)).otherwise(F.lit(keep_label)))
-    return kept.withColumn("split", F.lit(keep_label)).unionByName(held.drop("covered"))
+        flagged = flagged.where(~F.col("sampled") | F.col("covered"))
+    label = F.when(held_flag, F.lit(holdout_label)).otherwise(F.lit(keep_label))
+    return flagged.select(*cols, label.alias("split"))

@@ -105,3 +105,11 @@ def test_null_key_covers_null(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     out = holdout_split(df, 0.1, 1, ["item_year"], "dev", "validation")
     assert out.where(F.col("split") == "validation").count() == 2
+
+
+def test_shuffled_coverage_matches_broadcast(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    keys = ["movie_id", "user_id", "item_year"]
+    fast = holdout_split(df, 0.1, 1, keys, "train", "test", uncovered="drop")
+    slow = holdout_split(df, 0.1, 1, keys, "train", "test", uncovered="drop", broadcast_limit=0)
+    assert sorted(fast.select("rating_id", "split").collect()) == sorted(slow.select("rating_id", "split").collect())

@@ -2,9 +2,10 @@
 
 Ratings arrive in load order, copies of a rating id possibly much later.  A
 streaming ``dropDuplicates`` on rating_id keeps every seen id in the state
-store (partitioned by id across executors; the RocksDB provider keeps it on
-disk), so a copy counts once however late it comes.  The weekly aggregate has
-no watermark: a late rating updates its own week, and nothing is dropped.
+store (partitioned by id across executors; kept in RocksDB on local disk
+with changelog checkpoints), so a copy counts once however late it comes.
+The weekly aggregate has no watermark: a late rating updates its own week,
+and nothing is dropped.
 Each micro-batch rewrites the small weekly table from the aggregate's state;
 the checkpoint lets a restarted stream resume without double counting.
 """
@@ -16,6 +17,21 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.time import nearest_sunday
 from reelstats.operators.ratings import usable
+from reelstats.session import session_conf
+
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# The id-dedupe state grows with distinct rating ids: keep it in RocksDB on
+# local disk with incremental (changelog) checkpoints instead of executor heap.
+ROCKSDB_STATE = {
+    PROVIDER_KEY: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _state_conf(spark: SparkSession) -> dict[str, str]:
+    """RocksDB state unless the session already names a provider of its own."""
+    current = spark.conf.get(PROVIDER_KEY, None) or ""
+    return ROCKSDB_STATE if not current or "HDFSBacked" in current else {}
 
 RATINGS_SCHEMA = "rating_id long, user_id long, movie_id long, rating double, rated_at long, loaded_at timestamp"
 
@@ -37,15 +53,16 @@ def run_weekly_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
-    query = (
-        weekly_counts(stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with session_conf(spark, _state_conf(spark)):
+        query = (
+            weekly_counts(stream)
+            .writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def weekly_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from reelstats.operators.catalogue import upsert_catalogue
-from reelstats.operators.merge import merge_ratings
+from reelstats.operators.merge import absent_from, merge_ratings
 from reelstats.sources.archives import unpack_archives
 from reelstats.sources.movie_lines import classify_movie_lines
 from reelstats.sources.rating_lines import classify_rating_lines, valid_rating_lines
@@ -154,6 +154,22 @@ def test_merge_is_idempotent(spark):
     assert sorted(merge_ratings(history, incoming).select("rating_id").collect()) == sorted(merged.select("rating_id").collect())
 
 
+def test_absent_from_broadcast_and_shuffle_agree(spark):
+    cols = "user_id long, movie_id long, rating double, rated_at long"
+    # History with a repeated tuple and rows outside the candidates' time range.
+    history = spark.createDataFrame(
+        [(1, 1, 4.0, 100), (1, 1, 4.0, 100), (2, 1, 3.0, 200), (9, 9, 1.0, 5), (9, 9, 1.0, 10_000)], cols
+    )
+    candidates = spark.createDataFrame(
+        [(1, 1, 4.0, 100), (1, 1, 4.5, 100), (2, 1, 3.0, 201), (9, 9, 1.0, 150), (3, 3, 0.5, 200)], cols
+    )
+    want = [(1, 1, 4.5, 100), (2, 1, 3.0, 201), (3, 3, 0.5, 200), (9, 9, 1.0, 150)]
+    for limit in (0, 10):
+        got = sorted(tuple(r) for r in absent_from(history, candidates, broadcast_limit=limit).collect())
+        assert got == want
+    assert absent_from(history, candidates.limit(0)).count() == 0
+
+
 def _zip(members: dict[str, bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

@@ -100,11 +100,14 @@ def explode_genres(movies: DataFrame) -> DataFrame:
 def genre_vocabulary(df: DataFrame, max_genres: int = 1000) -> list[str]:
     """Distinct genre elements of ``df.genres``, alphabetical.
 
-    The vocabulary is aggregated by Spark and only the distinct names reach
-    the driver; a bound guards against a column that is not categorical.
+    The distinct genre strings are aggregated first (map-side, so rating rows
+    are never exploded), then split; only the distinct names reach the
+    driver; a bound guards against a column that is not categorical.
     """
     names = (
-        df.select(F.explode(F.split(F.col("genres"), r"\|")).alias("genre"))
+        df.select("genres")
+        .distinct()
+        .select(F.explode(F.split(F.col("genres"), r"\|")).alias("genre"))
         .distinct()
         .orderBy("genre")
         .limit(max_genres + 1)

@@ -95,6 +95,38 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def late_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC load day: re-delivered copies of rating ids that arrived that
+    day and how long after the id's first load they came.
+
+    Sizes the id-dedupe state of the weekly stream: if copies never come
+    later than some bound, state older than that bound could be expired.
+    Copies sharing an id and a load second are combined map-side before any
+    shuffle, so an id re-delivered very often stays one small group per load.
+    """
+    loads = read_ratings(spark, base_dir).select("rating_id", F.unix_seconds("loaded_at").alias("t"))
+    per_time = loads.groupBy("rating_id", "t").agg(F.count(F.lit(1)).alias("k"))
+    first = per_time.groupBy("rating_id").agg(F.min("t").alias("t0"))
+    copies = per_time.join(first, "rating_id").select(
+        "rating_id",
+        "t",
+        (F.col("k") - F.when(F.col("t") == F.col("t0"), 1).otherwise(0)).alias("c"),
+        ((F.col("t") - F.col("t0")) / 86400.0).alias("lag"),
+    )
+    c, lag = F.col("c"), F.col("lag")
+    return (
+        copies.where(c > 0)
+        .groupBy(utc_day(F.timestamp_seconds("t")).alias("load_day"))
+        .agg(
+            F.sum(c).alias("copies"),
+            F.count_distinct("rating_id").alias("ids"),
+            F.coalesce(F.sum(F.when(lag > LATE_AFTER_SECONDS / 86400, c)), F.lit(0)).alias("late_copies"),
+            (F.sum(c * lag) / F.sum(c)).alias("mean_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def stratified_rating_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seeded 10% rating-stratified sample flag of every usable rating."""
     usable = usable_ratings(read_ratings(spark, base_dir))

@@ -49,6 +49,19 @@ SELECT load_day, count(*) AS rows, count(*) FILTER (WHERE delay > 604800) AS lat
     max(delay) / 86400.0 AS max_delay_days, min(rated_at) AS first_rated
 FROM d GROUP BY load_day"""
 
+LATE_COPY_REPORT_SQL = """WITH per_time AS (
+    SELECT rating_id, CAST(floor(epoch(loaded_at)) AS BIGINT) AS t, count(*) AS k FROM ratings GROUP BY rating_id, t
+),
+firsts AS (SELECT rating_id, min(t) AS t0 FROM per_time GROUP BY rating_id),
+copies AS (
+    SELECT p.rating_id, p.t, k - CASE WHEN p.t = f.t0 THEN 1 ELSE 0 END AS c, (p.t - f.t0) / 86400.0 AS lag
+    FROM per_time p JOIN firsts f USING (rating_id)
+)
+SELECT DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS load_day, sum(c) AS copies,
+    count(DISTINCT rating_id) AS ids, coalesce(sum(c) FILTER (WHERE lag > 7), 0) AS late_copies,
+    sum(c * lag) / sum(c) AS mean_lag_days, max(lag) AS max_lag_days
+FROM copies WHERE c > 0 GROUP BY load_day"""
+
 STRATIFIED_SAMPLE_SQL = f"""WITH {USABLE_CTE},
 {sample_ctes("s", "usable", 0.1, 1)}
 SELECT rating_id, stratum, sampled FROM s"""
@@ -98,6 +111,7 @@ ORACLE = {
     "explode_genres": EXPLODE_GENRES_SQL,
     "global_mean": GLOBAL_MEAN_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "late_copy_report": LATE_COPY_REPORT_SQL,
     "stratified_sample": STRATIFIED_SAMPLE_SQL,
     "holdout_split": HOLDOUT_SPLIT_SQL,
     "quiz_holdout_split": QUIZ_HOLDOUT_SPLIT_SQL,

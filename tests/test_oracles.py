@@ -31,6 +31,7 @@ CASES = {
     "explode_genres": (fj.explode_movie_genres, feature_sql.EXPLODE_GENRES_SQL),
     "global_mean": (fj.global_mean, feature_sql.GLOBAL_MEAN_SQL),
     "late_arrivals": (fj.late_arrivals, feature_sql.LATE_ARRIVALS_SQL),
+    "late_copy_report": (fj.late_copy_report, feature_sql.LATE_COPY_REPORT_SQL),
     "stratified_sample": (fj.stratified_rating_sample, feature_sql.STRATIFIED_SAMPLE_SQL),
     "holdout_split": (fj.holdout_labels, feature_sql.HOLDOUT_SPLIT_SQL),
     "quiz_holdout_split": (fj.quiz_holdout_split, feature_sql.QUIZ_HOLDOUT_SPLIT_SQL),

@@ -323,6 +323,20 @@ def approx_user_mean_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     return exploded.select(p.alias("p"), value.alias("value"), "n")
 
 
+def exact_user_mean_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact deciles of per-user mean ratings over all usable ratings, each user
+    once, linearly interpolated; the exact counterpart of the approximate job.
+
+    Found by distributed rank selection, so no task ever holds all users'
+    means: only a few bucket counts per decile reach the driver.
+    """
+    usable = usable_ratings(read_ratings(spark, base_dir))
+    means = usable.groupBy("user_id").agg(F.avg("rating").alias("m"))
+    q = exact_quantiles(means, "m", DECILES)
+    n = means.agg(F.count(F.lit(1)).alias("n"))
+    return q.crossJoin(F.broadcast(n)).select("p", "value", "n")
+
+
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per review year: exact rating count, HyperLogLog++ estimates of users and films."""
     usable = with_review_week(usable_ratings(read_ratings(spark, base_dir)))

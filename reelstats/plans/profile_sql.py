@@ -3,7 +3,7 @@ development rows defined in ``prepare_sql``."""
 
 from __future__ import annotations
 
-from reelstats.plans.prepare_sql import FEATURE_COLUMNS_SQL, PREPARED_CTES
+from reelstats.plans.prepare_sql import FEATURE_COLUMNS_SQL, PREPARED_CTES, USABLE_CTE
 
 _W = f"WITH {PREPARED_CTES}"
 _DECILES = "[0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]"
@@ -121,6 +121,12 @@ q AS (SELECT entity, quantile_cont(mean_rating, {_DECILES}) AS qs FROM means GRO
 SELECT entity, (t.i - 1) / 10.0 AS p, CAST(t.v AS DOUBLE) AS value
 FROM q, unnest(qs) WITH ORDINALITY AS t(v, i)"""
 
+EXACT_USER_MEAN_DECILES_SQL = f"""WITH {USABLE_CTE},
+user_means AS (SELECT user_id, avg(rating) AS m FROM usable GROUP BY user_id),
+q AS (SELECT quantile_cont(m, {_DECILES}) AS qs, count(*) AS n FROM user_means)
+SELECT (t.i - 1) / 10.0 AS p, CAST(t.v AS DOUBLE) AS value, n
+FROM q, unnest(qs) WITH ORDINALITY AS t(v, i)"""
+
 
 def _summary_row(col: str) -> str:
     v = f"date_diff('day', DATE '1970-01-01', {col})" if col == "review_date" else col
@@ -197,6 +203,7 @@ ORACLE = {
     "mean_rating_counts": MEAN_RATING_COUNTS_SQL,
     "column_deciles": COLUMN_DECILES_SQL,
     "mean_rating_deciles": MEAN_RATING_DECILES_SQL,
+    "exact_user_mean_deciles": EXACT_USER_MEAN_DECILES_SQL,
     "column_summary": COLUMN_SUMMARY_SQL,
     "rating_histogram": RATING_HISTOGRAM_SQL,
     "year_histogram": YEAR_HISTOGRAM_SQL,

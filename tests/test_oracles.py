@@ -60,6 +60,7 @@ PROFILES = {
     "mean_rating_counts": pj.mean_rating_counts,
     "column_deciles": pj.column_deciles,
     "mean_rating_deciles": pj.mean_rating_deciles,
+    "exact_user_mean_deciles": pj.exact_user_mean_deciles,
     "column_summary": pj.column_summary,
     "rating_histogram": pj.rating_histogram,
     "year_histogram": pj.year_histogram,

@@ -17,6 +17,11 @@ values in one task:
 
 Only the bounded tables of wanted ranks and their ranges (a few rows per
 group and probability) come back to the driver between levels.
+
+Columns with few distinct values (ratings, years, ages) skip the levels: when
+the HyperLogLog estimate taken in the first pass shows at most
+``FEW_DISTINCT`` values in every group, one aggregate counts each value and
+running totals over that bounded frequency table locate every wanted rank.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 BUCKETS = 1024
+# Groups estimated to hold at most this many distinct values are answered
+# from one frequency table (the estimate errs by a few percent, so a group
+# ranked in one task stays well bounded).
+FEW_DISTINCT = 50_000
 
 
 def _join(left: DataFrame, right: DataFrame, group: list[str]) -> DataFrame:
@@ -51,7 +60,25 @@ def _range_rows(
 def value_stats(values: DataFrame, group: Sequence[str]) -> list:
     """(group, n, lo, hi) per group of ``values`` (one row per group)."""
     g = list(group)
-    return values.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min("__v").alias("lo"), F.max("__v").alias("hi")).collect()
+    return values.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("__v").alias("lo"),
+        F.max("__v").alias("hi"),
+        F.approx_count_distinct("__v").alias("nd"),
+    ).collect()
+
+
+def _from_frequencies(values: DataFrame, wanted: list[tuple], group: list[str], key_schema: StructType) -> dict[tuple, float]:
+    """Order statistics from per-value counts: a value covers the ranks
+    [running total - count, running total)."""
+    spark: SparkSession = values.sparkSession
+    freq = values.groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = freq.withColumn("upto", F.sum("cnt").over(w))
+    picks = spark.createDataFrame(wanted, StructType([*key_schema.fields, StructField("k", LongType())]))
+    k = F.col("k")
+    found = _join(cum, F.broadcast(picks), group).where((k >= F.col("upto") - F.col("cnt")) & (k < F.col("upto")))
+    return {tuple(r[c] for c in group) + (r["k"],): r["__v"] for r in found.select(*group, "k", "__v").collect()}
 
 
 def order_statistics(
@@ -61,6 +88,7 @@ def order_statistics(
     stats: list | None = None,
     rank_limit: int = 200_000,
     buckets: int = BUCKETS,
+    few_distinct: int = FEW_DISTINCT,
 ) -> dict[tuple, float]:
     """Values at 0-based ranks.  ``values`` has (group, __v) without nulls,
     ``wanted`` maps a group key tuple to its ranks; returns {(group..., k): value}."""
@@ -76,6 +104,9 @@ def order_statistics(
     done: list[dict] = []
     group_fields = [f for f in values.schema.fields if f.name in g]
     range_schema = StructType([*group_fields, StructField("lo", DoubleType()), StructField("hi", DoubleType())])
+    if stats and all(r["nd"] <= few_distinct for r in stats):
+        ranks = [tuple(s[c] for c in g) + (s["k"],) for s in state]
+        return _from_frequencies(values, ranks, g, StructType(group_fields)) if ranks else {}
 
     while True:
         for s in state:
@@ -120,7 +151,12 @@ def order_statistics(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (), rank_limit: int = 200_000
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    group: Sequence[str] = (),
+    rank_limit: int = 200_000,
+    few_distinct: int = FEW_DISTINCT,
 ) -> DataFrame:
     """(group, p, value): the p quantiles of non-null ``value`` per group,
     linearly interpolated at position p * (n - 1)."""
@@ -139,7 +175,7 @@ def exact_quantiles(
     wanted: dict[tuple, list[int]] = {}
     for key, _, lo, hi, _ in targets:
         wanted.setdefault(key, []).extend([lo, hi])
-    found = order_statistics(values, wanted, g, stats, rank_limit)
+    found = order_statistics(values, wanted, g, stats, rank_limit, few_distinct=few_distinct)
     rows = []
     for key, p, lo, hi, frac in targets:
         a, b = found[key + (lo,)], found[key + (hi,)]

@@ -29,16 +29,19 @@ def _data(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 50, 200_000])
-def test_matches_percentile(spark, limit):
+@pytest.mark.parametrize("few", [0, 50_000])
+def test_matches_percentile(spark, limit, few):
     df = _data(spark)
-    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "v", PROBS, ["g"], rank_limit=limit).collect()}
+    q = exact_quantiles(df, "v", PROBS, ["g"], rank_limit=limit, few_distinct=few)
+    got = {(r["g"], r["p"]): r["value"] for r in q.collect()}
     want = df.groupBy("g").agg(F.percentile("v", PROBS).alias("q")).collect()
     for r in want:
         for p, v in zip(PROBS, r["q"], strict=True):
             assert got[(r["g"], p)] == pytest.approx(v, rel=1e-12, abs=1e-9)
 
 
-def test_example_and_no_group(spark):
+@pytest.mark.parametrize("few", [0, 50_000])
+def test_example_and_no_group(spark, few):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "x double")
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.1, 0.5, 0.9], rank_limit=1).collect()}
-    assert got == pytest.approx({0.1: 1.3, 0.5: 3.0, 0.9: 8.2})
+    q = exact_quantiles(df, "x", [0.1, 0.5, 0.9], rank_limit=1, few_distinct=few)
+    assert {r["p"]: r["value"] for r in q.collect()} == pytest.approx({0.1: 1.3, 0.5: 3.0, 0.9: 8.2})

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.util import join_per_group
+from reelstats.session import checkpoint_root
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 _HEX_STEP = 4  # hex digits added per refinement level (65,536 buckets)
@@ -116,11 +117,15 @@ def stratified_sample(
             break
 
     w = Window.partitionBy(*keys).orderBy("__h", "__id")
+    checkpoint_root(df.sparkSession)
+    # One threshold row per stratum, written once so that later jobs reading
+    # the sample broadcast it instead of re-ranking the straddling buckets.
     ranked = (
         hashed.join(F.broadcast(quota), [*keys, "__prefix"])
         .withColumn("__rn", F.row_number().over(w))
         .where(F.col("__rn") == F.col("__need"))
         .select(*keys, F.col("__h").alias("__th"), F.col("__id").alias("__tid"))
+        .checkpoint()
     )
     h, rid = F.col("__h"), F.col(id_col)
     picked = (h < F.col("__th")) | ((h == F.col("__th")) & (rid <= F.col("__tid")))

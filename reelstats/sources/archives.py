@@ -3,7 +3,7 @@
 Spark has no zip codec and a zip is not splittable, so each archive is
 unpacked by one Python task (``mapInPandas``) that streams its members line by
 line and emits bounded Arrow batches.  The archives are first spread over as
-many tasks as there are archives, so a task holds one zip at a time.  All
+many tasks as there are archives, exactly one per task.  All
 parsing after that is done by Spark expressions over the written line table.
 """
 
@@ -14,13 +14,14 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 LINE_SCHEMA = "path string, member string, line_no long, line string"
 _BATCH_LINES = 50_000
+BROADCAST_PATHS_LIMIT = 1_000_000  # archive paths broadcast when numbering them
 
 
 def _unpack(members: Sequence[str]):
@@ -51,7 +52,13 @@ def _unpack(members: Sequence[str]):
 
 def unpack_archives(archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER)) -> DataFrame:
     """(path, member, line_no, line) for the wanted members of every archive."""
-    zips = archives.select("path", "content")
-    count = max(1, archives.select("path").count())
-    spread = zips.repartition(count, "path")
+    paths = archives.select("path")
+    count = max(1, paths.count())
+    # Number the exports (a table of one path per archive) and send export i
+    # to task i, so no task unpacks two archives.
+    numbered = paths.withColumn("__task", F.row_number().over(Window.orderBy("path")) - 1)
+    if count <= BROADCAST_PATHS_LIMIT:
+        numbered = F.broadcast(numbered)
+    zips = archives.select("path", "content").join(numbered, "path")
+    spread = zips.repartitionById(count, F.col("__task").cast("int")).drop("__task")
     return spread.mapInPandas(_unpack(list(members)), LINE_SCHEMA)

@@ -194,3 +194,13 @@ def test_archive_unpack_round_trip(spark):
     assert lines[("landing/a.zip", "export/movies.dat", 3)] == "12::Ça va (2001)::Drama"
     assert ("landing/a.zip", "export/README.txt", 1) not in lines
     assert sum(1 for k in lines if k[0] == "landing/b.zip") == 1
+
+
+def test_each_archive_unpacks_in_its_own_task(spark):
+    archives = spark.createDataFrame(
+        [(f"landing/{i}.zip", _zip({"export/ratings.dat": f"{i}::1::4::100\n".encode()})) for i in range(5)],
+        "path string, content binary",
+    )
+    placed = unpack_archives(archives).select("path", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == 5
+    assert len({r["task"] for r in placed}) == 5

@@ -40,15 +40,38 @@ BUCKETS = 1024
 FEW_DISTINCT = 50_000
 
 
-def _join(left: DataFrame, right: DataFrame, group: list[str]) -> DataFrame:
-    return left.join(right, group) if group else left.crossJoin(right)
+def _per_group(df: DataFrame, table: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Attach the one-row-per-group column ``name`` of ``table``: an equi-join
+    on the group columns, or a scalar subquery when there are none."""
+    if group:
+        return df.join(F.broadcast(table), group)
+    return df.withColumn(name, table.select(name).scalar())
+
+
+def _inside_ranges(values: DataFrame, ranges: DataFrame, group: list[str]) -> DataFrame:
+    """Values lying in one of their group's ranges, tagged with its lo and hi.
+
+    The ranges of a group are disjoint, so each group's ranges travel as one
+    sorted array and a value finds its range by counting the lower ends at or
+    below it: one row out per value inside, never a row per (value, range).
+    """
+    v = F.col("__v")
+    arrays = ranges.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("__rs"))
+    tagged = _per_group(values, arrays, group, "__rs")
+    below = F.size(F.filter(F.col("__rs"), lambda r: r["lo"] <= v))
+    hit = F.get(F.col("__rs"), below - 1)
+    return (
+        tagged.withColumn("__r", hit)
+        .where(F.col("__r").isNotNull() & (v <= F.col("__r.hi")))
+        .select(*group, "__v", F.col("__r.lo").alias("lo"), F.col("__r.hi").alias("hi"))
+    )
 
 
 def _range_rows(
     values: DataFrame, ranges: DataFrame, group: list[str], buckets: int
 ) -> DataFrame:
     """Histogram of the values inside each range: (group, lo, hi, b, cnt, bmin, bmax)."""
-    inside = _join(values, F.broadcast(ranges), group).where(F.col("__v").between(F.col("lo"), F.col("hi")))
+    inside = _inside_ranges(values, ranges, group)
     width = F.col("hi") - F.col("lo")
     raw = F.floor((F.col("__v") - F.col("lo")) / width * F.lit(buckets))
     bucket = F.when(width == 0, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)))
@@ -76,9 +99,11 @@ def _from_frequencies(values: DataFrame, wanted: list[tuple], group: list[str],
     w = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = freq.withColumn("upto", F.sum("cnt").over(w))
     picks = spark.createDataFrame(wanted, StructType([*key_schema.fields, StructField("k", LongType())]))
-    k = F.col("k")
-    found = _join(cum, F.broadcast(picks), group).where((k >= F.col("upto") - F.col("cnt")) & (k < F.col("upto")))
-    return {tuple(r[c] for c in group) + (r["k"],): r["__v"] for r in found.select(*group, "k", "__v").collect()}
+    ranks = picks.groupBy(*group).agg(F.collect_list("k").alias("__ks"))
+    start, end = F.col("upto") - F.col("cnt"), F.col("upto")
+    mine = F.filter(F.col("__ks"), lambda k: (k >= start) & (k < end))
+    found = _per_group(cum, ranks, group, "__ks").select(*group, "__v", F.explode(mine).alias("k"))
+    return {tuple(r[c] for c in group) + (r["k"],): r["__v"] for r in found.collect()}
 
 
 def order_statistics(
@@ -135,11 +160,7 @@ def order_statistics(
         keys = sorted({tuple(s[c] for c in g) + (s["lo"], s["hi"]) for s in state}, key=repr)
         ranges = spark.createDataFrame(keys, range_schema)
         w = Window.partitionBy(*g, "lo", "hi").orderBy("__v")
-        ranked = (
-            _join(values, F.broadcast(ranges), g)
-            .where(F.col("__v").between(F.col("lo"), F.col("hi")))
-            .withColumn("__rn", F.row_number().over(w) - 1)
-        )
+        ranked = _inside_ranges(values, ranges, g).withColumn("__rn", F.row_number().over(w) - 1)
         picks = spark.createDataFrame(
             [tuple(s[c] for c in g) + (s["lo"], s["hi"], s["kr"], s["k"]) for s in state],
             StructType([*range_schema.fields, StructField("__rn", LongType()), StructField("k", LongType())]),

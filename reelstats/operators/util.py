@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 def join_per_group(df: DataFrame, per_group: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach a table holding one row per data set.
 
-    Without group columns the table has exactly one row, a proven size bound,
-    so it is broadcast.  With group columns it has one row per data set and
+    Without group columns the table is a one-row aggregate; each of its
+    columns is attached as a scalar subquery, which Spark evaluates once and
+    inlines as a value.  With group columns it has one row per data set and
     Spark's own size check decides whether to broadcast it.
     """
     if not group:
-        return df.crossJoin(F.broadcast(per_group))
+        return df.select("*", *[scalar(per_group, c) for c in per_group.columns])
     return df.join(per_group, list(group), how)
 
 
+def scalar(one_row: DataFrame, name: str) -> Column:
+    """Column ``name`` of a one-row table as a value usable in any row."""
+    return one_row.select(name).scalar().alias(name)
+
+
 def null_safe_join(
     df: DataFrame,
     other: DataFrame,

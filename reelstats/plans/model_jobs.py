@@ -11,6 +11,7 @@ from reelstats.operators.effects import EffectModel, fit_effects, fit_mean, key_
 from reelstats.operators.features import MODEL_KEYS
 from reelstats.operators.selection import candidate_effects, forward_select, score_candidates
 from reelstats.operators.sweep import best_penalty, offset_sweep_one_fit, penalty_grid, sweep_penalty
+from reelstats.operators.util import scalar
 from reelstats.plans.prepare import prepared
 from reelstats.session import Workspace
 
@@ -97,8 +98,8 @@ def model_snapshot_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def rmse_mean_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training mean scored as a constant predictor on the test rows."""
     prep = prepared(spark, base_dir)
-    mu = fit_mean(prep.train()).select("mu")
-    test = prep.test().crossJoin(F.broadcast(mu))
+    mu = fit_mean(prep.train())
+    test = prep.test().withColumn("mu", scalar(mu, "mu"))
     return test.agg(
         F.lit("mean").alias("model"),
         F.first("mu").alias("mu"),

@@ -16,6 +16,7 @@ from reelstats.functions.time import days_since_epoch
 from reelstats.operators.features import FEATURE_COLUMNS, with_review_week
 from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.ratings import usable_ratings
+from reelstats.operators.util import scalar
 from reelstats.plans.prepare import prepared
 from reelstats.sources.tables import read_ratings
 
@@ -122,7 +123,7 @@ def quiz_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     top_ratings = ranked.select(
         F.array_join(F.transform(F.slice("__r", 1, 5), lambda s: _one_decimal(s["rating"])), ",").alias("top_ratings")
     )
-    row = main.crossJoin(top_movie).crossJoin(top_ratings)
+    row = main.select("*", scalar(top_movie, "top_movie"), scalar(top_ratings, "top_ratings"))
     answers = [
         ("rows", F.col("rows")),
         ("columns", F.lit(len(FEATURE_COLUMNS))),
@@ -334,7 +335,7 @@ def exact_user_mean_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     means = usable.groupBy("user_id").agg(F.avg("rating").alias("m"))
     q = exact_quantiles(means, "m", DECILES)
     n = means.agg(F.count(F.lit(1)).alias("n"))
-    return q.crossJoin(F.broadcast(n)).select("p", "value", "n")
+    return q.select("p", "value", scalar(n, "n"))
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:

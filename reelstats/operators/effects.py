@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from reelstats.operators.util import join_per_group, null_safe_join
 from reelstats.session import Workspace
 
+# Effect tables with more rows than this are not broadcast; fitting past one
+# re-bases the training rows once (see fit_effects).
+FOLD_ABOVE = 2_000_000
+
 
 def rmse(prediction: Column, target: Column) -> Column:
     """Root mean squared error; null when any row has no prediction."""
@@ -58,19 +62,24 @@ class EffectModel:
     def with_stage(self, key: str, table: DataFrame) -> EffectModel:
         return EffectModel(self.mu, [*self.keys, key], [*self.effects, table], self.group)
 
-    def lookups(self, df: DataFrame, stages: int | None = None) -> DataFrame:
-        """Attach ``mu`` and one ``__e<i>`` column per stage (null when unseen)."""
+    def lookups(self, df: DataFrame, stages: int | None = None, start: int = 0) -> DataFrame:
+        """Attach ``mu`` and one ``__e<i>`` column per stage (null when unseen).
+
+        With ``start`` > 0, ``df`` already carries ``__base`` (mu plus the
+        first ``start`` effects) and only the later stages are joined.
+        """
         upto = len(self.keys) if stages is None else stages
-        out = join_per_group(df, self.mu.select(*self.group, "mu"), self.group, "left")
-        for i, (key, table) in enumerate(zip(self.keys[:upto], self.effects[:upto], strict=True)):
+        out = df if start else join_per_group(df, self.mu.select(*self.group, "mu"), self.group, "left")
+        for i in range(start, upto):
+            key, table = self.keys[i], self.effects[i]
             out = null_safe_join(out, table.select(*self.group, key, F.col("effect").alias(f"__e{i}")), self.group, [key])
         return out
 
-    def baseline(self, stages: int | None = None) -> Column:
+    def baseline(self, stages: int | None = None, start: int = 0) -> Column:
         """mu plus the looked-up effects (null if any is missing)."""
         upto = len(self.keys) if stages is None else stages
-        total = F.col("mu")
-        for i in range(upto):
+        total = F.col("__base") if start else F.col("mu")
+        for i in range(start, upto):
             total = total + F.col(f"__e{i}")
         return total
 
@@ -111,10 +120,14 @@ def fit_stage(
     target: str = "rating",
     penalty: float = 0.0,
     mode: str = "shrink",
+    start: int = 0,
 ) -> DataFrame:
-    """Effect table (group, key, effect, n) of ``key`` on the residual of ``model``."""
-    looked = model.lookups(rows)
-    res = F.col(target) - model.baseline()
+    """Effect table (group, key, effect, n) of ``key`` on the residual of ``model``.
+
+    ``start`` stages are already folded into the ``__base`` column of ``rows``.
+    """
+    looked = model.lookups(rows, start=start)
+    res = F.col(target) - model.baseline(start=start)
     agg = looked.groupBy(*model.group, key).agg(F.sum(res).alias("__sum"), F.count(F.lit(1)).alias("n"))
     return agg.select(*model.group, key, effect_value(F.col("__sum"), F.col("n"), penalty, mode).alias("effect"), "n")
 
@@ -127,13 +140,27 @@ def fit_effects(
     group: Sequence[str] = (),
     penalty: float = 0.0,
     mode: str = "shrink",
+    fold_above: int = FOLD_ABOVE,
 ) -> EffectModel:
-    """Fit mu and the ordered effects; every table is materialised in ``ws``."""
+    """Fit mu and the ordered effects; every table is materialised in ``ws``.
+
+    Small effect tables are broadcast into every later stage.  After a stage
+    whose table has more than ``fold_above`` rows (a per-user effect on a
+    large service), the training rows are written once with their running
+    prediction ``__base``, so later stages join only their own small tables
+    instead of shuffling the rows to that large table again at every stage.
+    """
     g = tuple(group)
     model = EffectModel(ws.write(fit_mean(train, target, g), "mu"), group=g)
+    rows, start = train, 0
     for i, key in enumerate(keys):
-        table = fit_stage(train, model, key, target, penalty, mode)
-        model = model.with_stage(key, ws.write(table, f"stage={i + 1:02d}-{key}"))
+        table = ws.write(fit_stage(rows, model, key, target, penalty, mode, start), f"stage={i + 1:02d}-{key}")
+        model = model.with_stage(key, table)
+        later = list(keys[i + 1 :])
+        if later and table.count() > fold_above:
+            looked = model.lookups(rows, start=start)
+            based = looked.select(*g, *later, target, model.baseline(start=start).alias("__base"))
+            rows, start = ws.write(based, f"rows-after-{i + 1:02d}"), i + 1
     return model
 
 

@@ -189,3 +189,21 @@ def test_model_round_trip(spark):
     a = {r["movie_id"]: r["prediction"] for r in model.predict(test).collect()}
     b = {r["movie_id"]: r["prediction"] for r in back.predict(test).collect()}
     assert a == b
+
+
+def test_rebased_rows_fit_the_same_model(spark):
+    # Hand-made rows with a null key value and a repeated key tuple.
+    rows = [
+        (1, 10, 1990, None, 4.0), (1, 11, 1990, "a", 3.5), (2, 10, None, "a", 2.0),
+        (2, 12, 1995, "b", 5.0), (3, 11, 1995, "b", 1.5), (3, 12, None, None, 4.5),
+        (3, 12, None, None, 4.0), (4, 10, 1990, "a", 3.0),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, item_year int, genres string, rating double")
+    keys = ["movie_id", "user_id", "item_year", "genres"]
+    plain = fit_effects(df, keys, Workspace.create(spark, "t-plain"))
+    rebased = fit_effects(df, keys, Workspace.create(spark, "t-rebased"), fold_above=0)
+    for key, a, b in zip(keys, plain.effects, rebased.effects, strict=True):
+        left = sorted((r[key] is None, r[key], round(r["effect"], 12), r["n"]) for r in a.collect())
+        right = sorted((r[key] is None, r[key], round(r["effect"], 12), r["n"]) for r in b.collect())
+        assert left == right
+    assert _score(plain, df) == pytest.approx(_score(rebased, df), abs=1e-12)

@@ -38,6 +38,8 @@ BUCKETS = 1024
 # from one frequency table (the estimate errs by a few percent, so a group
 # ranked in one task stays well bounded).
 FEW_DISTINCT = 50_000
+# Up to this many search ranges are tested by one compiled CASE expression.
+CASE_RANGES = 128
 
 
 def _per_group(df: DataFrame, table: DataFrame, group: list[str], name: str) -> DataFrame:
@@ -48,30 +50,40 @@ def _per_group(df: DataFrame, table: DataFrame, group: list[str], name: str) ->
     return df.withColumn(name, table.select(name).scalar())
 
 
-def _inside_ranges(values: DataFrame, ranges: DataFrame, group: list[str]) -> DataFrame:
+def _inside_ranges(values: DataFrame, ranges: list[tuple], group: list[str], schema: StructType) -> DataFrame:
     """Values lying in one of their group's ranges, tagged with its lo and hi.
 
-    The ranges of a group are disjoint, so each group's ranges travel as one
-    sorted array and a value finds its range by counting the lower ends at or
-    below it: one row out per value inside, never a row per (value, range).
+    ``ranges`` holds (group..., lo, hi) tuples; the ranges of a group are
+    disjoint, so a value lies in at most one and one row comes out per value
+    inside, never a row per (value, range) pair.  A few ranges become one
+    compiled CASE expression; many travel as one sorted array per group,
+    where a value finds its range by counting the lower ends at or below it.
     """
     v = F.col("__v")
-    arrays = ranges.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("__rs"))
-    tagged = _per_group(values, arrays, group, "__rs")
-    below = F.size(F.filter(F.col("__rs"), lambda r: r["lo"] <= v))
-    hit = F.get(F.col("__rs"), below - 1)
-    return (
-        tagged.withColumn("__r", hit)
-        .where(F.col("__r").isNotNull() & (v <= F.col("__r.hi")))
-        .select(*group, "__v", F.col("__r.lo").alias("lo"), F.col("__r.hi").alias("hi"))
+    if len(ranges) <= CASE_RANGES:
+        hit = None
+        for r in ranges:
+            cond = v.between(F.lit(r[-2]), F.lit(r[-1]))
+            for c, value in zip(group, r[: len(group)], strict=True):
+                cond = cond & F.col(c).eqNullSafe(F.lit(value))
+            tag = F.struct(F.lit(float(r[-2])).alias("lo"), F.lit(float(r[-1])).alias("hi"))
+            hit = F.when(cond, tag) if hit is None else hit.when(cond, tag)
+        tagged = values.withColumn("__r", hit if hit is not None else F.lit(None))
+    else:
+        table = values.sparkSession.createDataFrame(ranges, schema)
+        arrays = table.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("__rs"))
+        below = F.size(F.filter(F.col("__rs"), lambda r: r["lo"] <= v))
+        tagged = _per_group(values, arrays, group, "__rs").withColumn("__r", F.get(F.col("__rs"), below - 1))
+    return tagged.where(F.col("__r").isNotNull() & (v <= F.col("__r.hi"))).select(
+        *group, "__v", F.col("__r.lo").alias("lo"), F.col("__r.hi").alias("hi")
     )
 
 
 def _range_rows(
-    values: DataFrame, ranges: DataFrame, group: list[str], buckets: int
+    values: DataFrame, ranges: list[tuple], group: list[str], schema: StructType, buckets: int
 ) -> DataFrame:
     """Histogram of the values inside each range: (group, lo, hi, b, cnt, bmin, bmax)."""
-    inside = _inside_ranges(values, ranges, group)
+    inside = _inside_ranges(values, ranges, group, schema)
     width = F.col("hi") - F.col("lo")
     raw = F.floor((F.col("__v") - F.col("lo")) / width * F.lit(buckets))
     bucket = F.when(width == 0, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)))
@@ -142,8 +154,7 @@ def order_statistics(
         if not big:
             break
         keys = sorted({tuple(s[c] for c in g) + (s["lo"], s["hi"]) for s in big}, key=repr)
-        ranges = spark.createDataFrame(keys, range_schema)
-        hist = _range_rows(values, ranges, g, buckets)
+        hist = _range_rows(values, keys, g, range_schema, buckets)
         w = Window.partitionBy(*g, "lo", "hi").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = hist.withColumn("cum", F.sum("cnt").over(w)).collect()
         by_range: dict[tuple, list] = {}
@@ -158,9 +169,8 @@ def order_statistics(
 
     if state:
         keys = sorted({tuple(s[c] for c in g) + (s["lo"], s["hi"]) for s in state}, key=repr)
-        ranges = spark.createDataFrame(keys, range_schema)
         w = Window.partitionBy(*g, "lo", "hi").orderBy("__v")
-        ranked = _inside_ranges(values, ranges, g).withColumn("__rn", F.row_number().over(w) - 1)
+        ranked = _inside_ranges(values, keys, g, range_schema).withColumn("__rn", F.row_number().over(w) - 1)
         picks = spark.createDataFrame(
             [tuple(s[c] for c in g) + (s["lo"], s["hi"], s["kr"], s["k"]) for s in state],
             StructType([*range_schema.fields, StructField("__rn", LongType()), StructField("k", LongType())]),

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators import quantiles
 from reelstats.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -30,7 +31,9 @@ def _data(spark):
 
 @pytest.mark.parametrize("limit", [1, 50, 200_000])
 @pytest.mark.parametrize("few", [0, 50_000])
-def test_matches_percentile(spark, limit, few):
+@pytest.mark.parametrize("case_ranges", [0, 128])
+def test_matches_percentile(spark, monkeypatch, limit, few, case_ranges):
+    monkeypatch.setattr(quantiles, "CASE_RANGES", case_ranges)
     df = _data(spark)
     q = exact_quantiles(df, "v", PROBS, ["g"], rank_limit=limit, few_distinct=few)
     got = {(r["g"], r["p"]): r["value"] for r in q.collect()}

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from reelstats.operators.util import join_per_group, null_safe_join
 from reelstats.session import Workspace
 
-# Effect tables with more rows than this are not broadcast; fitting past one
-# re-bases the training rows once (see fit_effects).
-FOLD_ABOVE = 2_000_000
+# Effect tables larger than this on storage (compressed Parquet, tens of
+# millions of key values) are not broadcast; fitting past one re-bases the
+# training rows once (see fit_effects).
+FOLD_ABOVE_BYTES = 256 * 1024 * 1024
 
 
 def rmse(prediction: Column, target: Column) -> Column:
@@ -140,12 +141,12 @@ def fit_effects(
     group: Sequence[str] = (),
     penalty: float = 0.0,
     mode: str = "shrink",
-    fold_above: int = FOLD_ABOVE,
+    fold_above_bytes: int = FOLD_ABOVE_BYTES,
 ) -> EffectModel:
     """Fit mu and the ordered effects; every table is materialised in ``ws``.
 
     Small effect tables are broadcast into every later stage.  After a stage
-    whose table has more than ``fold_above`` rows (a per-user effect on a
+    whose written table exceeds ``fold_above_bytes`` (a per-user effect on a
     large service), the training rows are written once with their running
     prediction ``__base``, so later stages join only their own small tables
     instead of shuffling the rows to that large table again at every stage.
@@ -154,10 +155,11 @@ def fit_effects(
     model = EffectModel(ws.write(fit_mean(train, target, g), "mu"), group=g)
     rows, start = train, 0
     for i, key in enumerate(keys):
-        table = ws.write(fit_stage(rows, model, key, target, penalty, mode, start), f"stage={i + 1:02d}-{key}")
+        name = f"stage={i + 1:02d}-{key}"
+        table = ws.write(fit_stage(rows, model, key, target, penalty, mode, start), name)
         model = model.with_stage(key, table)
         later = list(keys[i + 1 :])
-        if later and table.count() > fold_above:
+        if later and ws.size_bytes(name) > fold_above_bytes:
             looked = model.lookups(rows, start=start)
             based = looked.select(*g, *later, target, model.baseline(start=start).alias("__base"))
             rows, start = ws.write(based, f"rows-after-{i + 1:02d}"), i + 1

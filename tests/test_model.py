@@ -201,7 +201,7 @@ def test_rebased_rows_fit_the_same_model(spark):
     df = spark.createDataFrame(rows, "user_id long, movie_id long, item_year int, genres string, rating double")
     keys = ["movie_id", "user_id", "item_year", "genres"]
     plain = fit_effects(df, keys, Workspace.create(spark, "t-plain"))
-    rebased = fit_effects(df, keys, Workspace.create(spark, "t-rebased"), fold_above=0)
+    rebased = fit_effects(df, keys, Workspace.create(spark, "t-rebased"), fold_above_bytes=0)
     for key, a, b in zip(keys, plain.effects, rebased.effects, strict=True):
         left = sorted((r[key] is None, r[key], round(r["effect"], 12), r["n"]) for r in a.collect())
         right = sorted((r[key] is None, r[key], round(r["effect"], 12), r["n"]) for r in b.collect())

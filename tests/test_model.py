@@ -144,6 +144,19 @@ def test_sweeps_match_pandas_and_offset_law(spark):
     assert shrink[0.0] == pytest.approx(base, abs=1e-12)
 
 
+def test_rebased_sweep_matches_plain(spark):
+    keys = ["movie_id", "user_id", "grp"]
+    _, _, train, test = _toy(spark)
+    grid = penalty_grid(0.0, 1.0, 0.25)
+    plain = sweep_penalty(spark, train, test, keys, grid, Workspace.create(spark, "t-sw4"), "shrink", batch=3)
+    rebased = sweep_penalty(spark, train, test, keys, grid, Workspace.create(spark, "t-sw5"), "shrink", batch=3, fold_above_bytes=0)
+    a = {r["penalty"]: r["rmse"] for r in plain.collect()}
+    b = {r["penalty"]: r["rmse"] for r in rebased.collect()}
+    assert a.keys() == b.keys()
+    for lam in grid:
+        assert b[lam] == pytest.approx(a[lam], abs=1e-9)
+
+
 def test_best_penalty_rules(spark):
     sweep = spark.createDataFrame([(0.0, 0.9), (0.1, 0.8), (0.2, 0.8 + 1e-13), (0.3, None)], "penalty double, rmse double")
     assert tuple(best_penalty(sweep).first()) == (0.1, 0.8)

@@ -7,8 +7,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstats.llm import jaccard, quality
+from reelstats.llm import factors, jaccard, quality
 from reelstats.sources.tables import read_table
 
 
@@ -23,3 +24,11 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shingle count and the smallest document it is linked to, near copies included."""
     return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in passages an earlier document has, and a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    rest = F.coalesce("text", F.lit(""))
+    cut = factors.remove_repeats(docs, separator=" ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(rest, 256).alias("kept_sha256"))

@@ -6,10 +6,12 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import factors, jaccard, quality
+from reelstats.llm import factors, jaccard, language, packing, quality
 from reelstats.sources.tables import read_table
 
 
@@ -32,3 +34,21 @@ def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     rest = F.coalesce("text", F.lit(""))
     cut = factors.remove_repeats(docs, separator=" ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(rest, 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 1024, with a checksum of each piece."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, base_dir, "documents"), path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(docs, ~held_out)
+    found = language.predict(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import factors, jaccard, language, packing, quality
+from reelstats.llm import archive, factors, fingerprints, jaccard, language, packing, quality, urls
+from reelstats.session import Workspace
 from reelstats.sources.tables import read_table
 
 
@@ -52,3 +53,37 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit(docs, ~held_out)
     found = language.predict(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Whose pages may be used: whole domains, less some languages.
+URL_RULES = (
+    urls.Rule("com/", "allow"),
+    urls.Rule("example.com/en/", "block"),
+    urls.Rule("www.example.com/en/", "allow"),
+    urls.Rule("net/es/", "block"),
+    urls.Rule("net/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that decides on it, and the verdict."""
+    return urls.judge(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, read the records back and say what each holds."""
+    workspace = Workspace.create(spark, "archive")
+    archive.store(read_table(spark, base_dir, "pages"), workspace)
+    page = F.regexp_extract(archive.field("WARC-Refers-To"), r"<urn:page:(-?\d+)>", 1)
+    return archive.restore(workspace).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        archive.field("WARC-Type").alias("record_type"),
+        page.cast("long").alias("refers_to"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version of it, with their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import archive, factors, fingerprints, jaccard, language, packing, quality, urls
+from reelstats.llm import archive, factors, fingerprints, jaccard, language, packing, quality, segments, urls
 from reelstats.session import Workspace
 from reelstats.sources.tables import read_table
 
@@ -51,8 +51,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language.fit(docs, ~held_out)
-    found = language.predict(docs, model)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", language.identify(model, F.col("text")).alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), "found.lang_pred", "found.score")
 
 
 #: Whose pages may be used: whole domains, less some languages.
@@ -87,3 +87,18 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and an edited version of it, with their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def document_segmentations(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's best piece segmentation and how close the next best ones come.
+
+    ``round_trip`` says whether the pieces decode to the text.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", "text", segments.n_best(path)("text").alias("best"))
+    decoded = segments.decoder(path)("best.ids")
+    return found.select(
+        "doc_id", "best.n_pieces", "best.score", F.crc32("best.ids").alias("ids_crc32"), "best.others",
+        (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

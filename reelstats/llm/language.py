@@ -17,13 +17,14 @@ Ties go to the language first in the alphabet.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
 #: Sample text of each language, at most; its automaton has up to twice as many states.
@@ -130,12 +131,11 @@ def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton, symb
     return found + 1
 
 
-def predict(docs: DataFrame, model: Model, *others: str) -> DataFrame:
-    """doc_id, ``others``, lang_pred, and score: how far the runner-up is behind, 0 to 1."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # bounded by SAMPLE_CHARACTERS for each language
+def identify(model: Model, text: Column) -> Column:
+    """The language of ``text`` and a score from 0 to 1, how far the runner-up is behind: a struct."""
+    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by SAMPLE_CHARACTERS for each language
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(column: pa.Array) -> pa.Array:
         model = shared.value
         names = list(model.languages)
         code = np.zeros(0x110000, np.uint8)
@@ -162,27 +162,21 @@ def predict(docs: DataFrame, model: Model, *others: str) -> DataFrame:
             score = 1 - least / np.maximum(second, 1)
             return [names[i] for i in best], score.tolist()
 
-        for batch in batches:
-            column = batch.column("text")
-            n, at = len(column), 0
-            labels, scores = [UNDETERMINED] * n, [0.0] * n
-            while at < n and names:
-                held, places, size = [], [], 0
-                while at < n and size < _BATCH_CHARACTERS:
-                    text = normalise(column[at].as_py() or "")
-                    if text.strip():
-                        held.append(text)
-                        places.append(at)
-                        size += len(text)
-                    at += 1
-                if held:
-                    for place, label, score in zip(places, *judge(held), strict=True):
-                        labels[place], scores[place] = label, score
-            yield pa.record_batch(
-                [*[batch.column(c) for c in ("doc_id", *others)], pa.array(labels, pa.string()), pa.array(scores, pa.float64())],
-                names=["doc_id", *others, "lang_pred", "score"],
-            )
-
-    kinds = dict(docs.dtypes)
-    fields = [f"`{c}` {kinds[c]}" for c in ("doc_id", *others)]
-    return docs.select("doc_id", *others, "text").mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
+        n, at = len(column), 0
+        labels, scores = [UNDETERMINED] * n, [0.0] * n
+        while at < n and names:
+            held, places, size = [], [], 0
+            while at < n and size < _BATCH_CHARACTERS:
+                text = normalise(column[at].as_py() or "")
+                if text.strip():
+                    held.append(text)
+                    places.append(at)
+                    size += len(text)
+                at += 1
+            if held:
+                for place, label, score in zip(places, *judge(held), strict=True):
+                    labels[place], scores[place] = label, score
+        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
+
+    kind = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return arrow_udf(run, kind)(text)

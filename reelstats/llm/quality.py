@@ -224,3 +224,11 @@ def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         too_short_or_repetitive(counts).alias("base_failed"),
         (~too_short_or_repetitive(counts) & ~rejected(rules, counts)).alias("kept"),
     )
+
+
+def keep(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of ``docs`` that neither the base nor a learned rule rejects, with all their columns."""
+    own = "__counts"
+    counts = F.col(own)
+    good = ~too_short_or_repetitive(counts) & ~rejected(rules, counts)
+    return docs.withColumn(own, text_counts("text")).where(good).drop(own)

@@ -13,10 +13,10 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from reelstats.llm.words import Text, pieces, slices
+from reelstats.llm.words import Text, WordTable, pieces, slices
 
 #: Words whose ids a worker remembers: the first ones it meets, which are mostly the common ones.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_500_000
 #: How byte-level BPE splits a text into the words that it encodes on their own.
 _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIRST = np.uint64(0x5851F42D4C957F2D)
@@ -68,8 +68,7 @@ class Encoder:
         self._words = tiktoken.Encoding("words", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={})
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
-        self._keys = np.empty(0, np.uint64)
-        self._spans = np.empty((0, 2), np.int64)
+        self._spans = WordTable(REMEMBERED_WORDS, 2)  # first id in the pool, number of ids
         self._pool = np.empty(0, np.uint32)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +90,7 @@ class Encoder:
         # what starts a text has no space before it, and its own ids
         first = words.starts == offsets[:-1][rows]
         keys = np.where(first, words.hashes ^ _FIRST, words.hashes)
-        spans = np.zeros((len(keys), 2), np.int64)
-        at = np.searchsorted(self._keys, keys)
-        known = at < len(self._keys)
-        known[known] = self._keys[at[known]] == keys[known]
-        spans[known] = self._spans[at[known]]
+        spans, known = self._spans.find(keys)
         new = np.flatnonzero(~known)
         new_keys, where, back = np.unique(keys[new], return_index=True, return_inverse=True)
         places = new[where]
@@ -124,10 +119,9 @@ class Encoder:
         into = np.concatenate(([0], np.cumsum(sizes)))
         ids = pool[np.repeat(spans[:, 0] - into[:-1], sizes) + np.arange(into[-1])]
         found = Tokens(ids, into[words.offsets])
-        if len(self._keys) < REMEMBERED_WORDS and not odd.any():
-            keys = np.concatenate((self._keys, new_keys))
-            order = np.argsort(keys)
-            self._keys, self._spans, self._pool = keys[order], np.concatenate((self._spans, new_spans))[order], pool
+        if not self._spans.full and not odd.any():
+            self._spans.add(new_keys, new_spans)
+            self._pool = pool
         return self._whole(text, found, self._mixed_spaces(text, rows[new], odd[back]))
 
     @staticmethod

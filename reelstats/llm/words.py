@@ -74,6 +74,21 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Text]:
         at = to
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _BYTE) -> np.ndarray:
+    """Hashes of runs of bytes in ascending order; what lies between two runs must be 0 in ``table``."""
+    hashes = np.empty(len(starts), np.uint64)
+    for a in range(0, len(starts), _WORDS_AT_ONCE):
+        s = starts[a : a + _WORDS_AT_ONCE]
+        to = ends[a + len(s) - 1]
+        rel = s - s[0]
+        within = np.arange(to - s[0]) - np.repeat(rel, np.diff(np.append(rel, to - s[0])))
+        power = _LOW[within & 0xFFFF]
+        if len(within) and within.max() > 0xFFFF:
+            power *= _HIGH[(within >> 16) & 0xFFFF]
+        hashes[a : a + len(s)] = np.add.reduceat(table[data[s[0] : to]] * power, rel)
+    return mix(hashes)
+
+
 def pieces(text: Text, between: bytes = SPACES, lower: bool = False) -> Pieces:
     """Runs of bytes not in ``between``, with their hashes; ``lower`` treats A-Z as a-z."""
     data, offsets = text
@@ -91,17 +106,7 @@ def pieces(text: Text, between: bytes = SPACES, lower: bool = False) -> Pieces:
     if lower:
         table[_UPPER] = table[ord("a") : ord("z") + 1]
     table[list(between)] = 0
-    hashes = np.empty(len(starts), np.uint64)
-    for a in range(0, len(starts), _WORDS_AT_ONCE):
-        s = starts[a : a + _WORDS_AT_ONCE]
-        to = ends[a + len(s) - 1]
-        rel = s - s[0]
-        within = np.arange(to - s[0]) - np.repeat(rel, np.diff(np.append(rel, to - s[0])))
-        power = _LOW[within & 0xFFFF]
-        if len(within) and within.max() > 0xFFFF:
-            power *= _HIGH[(within >> 16) & 0xFFFF]
-        hashes[a : a + len(s)] = np.add.reduceat(table[data[s[0] : to]] * power, rel)
-    return Pieces(starts, ends, mix(hashes), np.searchsorted(starts, offsets))
+    return Pieces(starts, ends, hash_runs(data, starts, ends, table), np.searchsorted(starts, offsets))
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -137,3 +142,31 @@ def by_row(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
 def row_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set between consecutive offsets."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+
+
+class WordTable:
+    """Values (one row of numbers each) by word hash, for the first words added."""
+
+    def __init__(self, most: int, columns: int, dtype: type = np.int64):
+        self.most = most
+        self.keys = np.empty(0, np.uint64)
+        self.values = np.empty((0, columns), dtype)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(values of each key, which keys are known); the values of the others are 0."""
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        out = np.zeros((len(keys), self.values.shape[1]), self.values.dtype)
+        out[known] = self.values[at[known]]
+        return out, known
+
+    @property
+    def full(self) -> bool:
+        return len(self.keys) >= self.most
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Remember new keys, given in ascending order."""
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.values = np.insert(self.values, at, values, axis=0)

@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.tokens import encoder
 
 LEAF = 400
@@ -79,6 +80,8 @@ def _count(path: str, texts: list[str]) -> np.ndarray:
 def token_tree(path: str) -> Callable[[Column | str], Column]:
     """A function of a text column: its tree, for a tokenizer file.  ``sums[0]`` is the text's token count."""
 
+    bound_batches()
+
     def run(column: pa.Array) -> pa.Array:
         texts = [x.as_py() or "" for x in column]
         leaves = [_cut(t, 0, len(t)) for t in texts]

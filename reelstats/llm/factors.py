@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.words import mix, pieces, run_rows, runs, slices
 from reelstats.session import Workspace
 
@@ -204,6 +205,7 @@ def remove_repeats(docs: DataFrame, workspace: Workspace | None = None, separato
     Whether a passage repeats is judged on the input, so its first copy stays.
     """
     workspace = workspace or Workspace.create(docs.sparkSession, "repeats")
+    bound_batches(docs.sparkSession)
     found = repeated_blocks(docs, workspace).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("__found"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     kept = F.struct(*others) if others else F.lit(0)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.words import by_row, mix, pieces, slices
 
 PARAGRAPH_WORDS = 8
@@ -219,6 +220,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         if len(held) > 1:
             yield compare(held)
 
+    bound_batches(docs.sparkSession)
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"

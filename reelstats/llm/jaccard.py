@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.links import components
 from reelstats.llm.words import mix, pieces, runs, slices
 from reelstats.session import Workspace
@@ -89,7 +90,7 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT) -> np.ndarray:
             for own in _sets(batch.column(0), none):
                 held.append(own)
                 size += len(own)
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield report()
                     held, size = [], 0
         if held:
@@ -194,6 +195,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     ``docs`` has doc_id (not null) and text; other columns are ignored.
     """
     workspace = workspace or Workspace.create(docs.sparkSession, "near-duplicates")
+    bound_batches(docs.sparkSession)
     frequent = frequent_shingles(docs)
     signed = workspace.write(_signatures(docs, frequent), "signatures")
     classes = workspace.write(

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from reelstats.llm.batches import bound_batches
+
 UNDETERMINED = "und"
 #: Sample text of each language, at most; its automaton has up to twice as many states.
 SAMPLE_CHARACTERS = 40_000
@@ -33,7 +35,7 @@ SAMPLE_CHARACTERS = 40_000
 SAMPLE_DOCUMENTS = 100
 SAMPLE_EACH = 2_000
 BLOCK = 512
-_BATCH_CHARACTERS = 8_000_000
+_BATCH_CHARACTERS = 1_000_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -133,6 +135,7 @@ def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton, symb
 
 def identify(model: Model, text: Column) -> Column:
     """The language of ``text`` and a score from 0 to 1, how far the runner-up is behind: a struct."""
+    bound_batches()
     shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by SAMPLE_CHARACTERS for each language
 
     def run(column: pa.Array) -> pa.Array:

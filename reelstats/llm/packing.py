@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.differencing import fill_windows
 from reelstats.llm.tokens import encoder
 
@@ -111,5 +112,6 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
         if pool:
             yield flush(True)
 
+    bound_batches(docs.sparkSession)
     schema = "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
     return docs.select("doc_id", "text").mapInArrow(run, schema)

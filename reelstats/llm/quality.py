@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.words import SPACES, by_row, pieces, row_sums, run_rows, runs, slices
 
 COUNTS = (
@@ -183,6 +184,7 @@ def fit_rules(
     About ``rows`` labelled documents are used, chosen by a hash of their id;
     repeated labels of a document count once, null labels not at all.
     """
+    bound_batches(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, rows / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
@@ -216,6 +218,7 @@ def too_short_or_repetitive(counts: Column) -> Column:
 
 def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """doc_id, the text's counts, base_failed, and kept: neither the base nor a learned rule rejects."""
+    bound_batches(docs.sparkSession)
     measured = docs.select("doc_id", text_counts("text").alias("counts"))
     counts = F.col("counts")
     return measured.select(
@@ -228,6 +231,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def keep(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows of ``docs`` that neither the base nor a learned rule rejects, with all their columns."""
+    bound_batches(docs.sparkSession)
     own = "__counts"
     counts = F.col(own)
     good = ~too_short_or_repetitive(counts) & ~rejected(rules, counts)

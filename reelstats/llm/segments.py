@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 from sentencepiece import SentencePieceProcessor
 
+from reelstats.llm.batches import bound_batches
 from reelstats.llm.words import Text, WordTable, hash_runs, slices
 
 SPACE = "▁"
@@ -200,6 +201,8 @@ def n_best(path: str, n: int = N_BEST) -> Callable[[Column | str], Column]:
         ]))),
     ])
 
+    bound_batches()
+
     def run(column: pa.Array) -> pa.Array:
         return pa.array(_segmenter(path, n).run(column), kind)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
 #: Text handled at a time; bounds the working memory unless one text is larger.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD1342543DE82EF95
 _WORDS_AT_ONCE = 1 << 17

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,55 +115,68 @@ def _may_link(a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (apart <= n + m - 2 * _needed(n, m))
 
 
-def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, class (equal for equal sets, null for empty ones), n, parity sketch, first shingles.
+def _class(own: np.ndarray) -> int | None:
+    """A number that equal sets have in common; null for the empty set."""
+    return int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else None
 
-    A task lists the first shingles of each class once.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+def _signatures(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """doc_id, class (equal for equal sets, null for empty ones), n and a parity sketch of the set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            classes, sizes, sketches, first = [], [], [], []
-            for own in _sets(batch.column("text"), shared.value):
-                n = len(own)
-                key = int(mix(mix(own).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None
-                classes.append(key)
-                sizes.append(n)
-                if key is None or key in seen:
-                    sketches.append(None)
-                    first.append(None)
-                    continue
-                seen.add(key)
+            classes, sizes, sketches = [], [], []
+            for own in _sets(batch.column("text"), frequent.value):
+                classes.append(_class(own))
+                sizes.append(len(own))
                 odd = np.bincount((own & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                first.append(own[: n - math.ceil(n * PERCENT / 100) + 1].view(np.int64))
-            longs = pa.list_(pa.int64())
             yield pa.record_batch(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(sketches, longs), pa.array(first, longs)],
-                names=["doc_id", "class", "n", "sketch", "first"],
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "class", "n", "sketch"],
             )
 
-    schema = "doc_id long, class long, n long, sketch array<long>, first array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, class long, n long, sketch array<long>")
+
+
+def _first_shingles(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """(class, code): the shingles of which similar sets share one.  A task lists each class once."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
+        for batch in batches:
+            classes, codes = [], [np.empty(0, np.uint64)]
+            for own in _sets(batch.column("text"), frequent.value):
+                key = _class(own)
+                if key not in seen:
+                    seen.add(key)
+                    classes.append(key)
+                    codes.append(own[: len(own) - math.ceil(len(own) * PERCENT / 100) + 1])
+            keys = np.repeat(np.array(classes, np.int64), [len(c) for c in codes[1:]])
+            yield pa.record_batch([pa.array(keys), pa.array(np.concatenate(codes).view(np.int64))], names=["class", "code"])
+
+    return docs.select("text").mapInArrow(first, "class long, code long")
+
+
+def _small(table: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """The written table, to be sent to all executors if its size on storage allows."""
+    return F.broadcast(table) if workspace.size_bytes(name) <= BROADCAST_BYTES else table
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: np.ndarray, workspace: Workspace, name: str) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: Broadcast, workspace: Workspace, name: str) -> DataFrame:
     """The pairs (a, b) of classes whose similarity suffices, by counting overlaps per fragment."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     pairs = workspace.write(pairs, f"{name}-pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = workspace.write(members.join(classes, "class").select("class", "doc_id"), f"{name}-documents")
-    small = workspace.size_bytes(f"{name}-documents") <= BROADCAST_BYTES
-    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if small else wanted, "doc_id").select("class", "text")
+    wanted = _small(wanted, workspace, f"{name}-documents")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64)) << np.uint64(64 - FRAGMENT_BITS)
         for batch in batches:
             keys, fragments, codes = [], [], []
-            for key, own in zip(batch.column("class").to_pylist(), _sets(batch.column("text"), shared.value), strict=True):
+            for key, own in zip(batch.column("class").to_pylist(), _sets(batch.column("text"), frequent.value), strict=True):
                 for i, part in enumerate(np.split(own, np.searchsorted(own, cuts))):
                     if len(part):
                         keys.append(key)
@@ -173,12 +187,13 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: np
                 names=["class", "fragment", "codes"],
             )
 
-    # repeated doc_ids may bring several texts of one class or of none: keep one row per fragment
+    # repeated doc_ids may bring several texts of one class: keep one count per fragment
     parts = texts.mapInArrow(cut, "class long, fragment int, codes array<long>")
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("codes").alias("of_a"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("codes").alias("of_b"))
+    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
     overlap = (
-        pairs.join(left, "a")
+        each.join(left, ["a", "fragment"])  # both joins read the same shuffled fragments
         .join(right, ["b", "fragment"])
         .groupBy("a", "b", "fragment")
         .agg(F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("partial"))
@@ -196,16 +211,17 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     """
     workspace = workspace or Workspace.create(docs.sparkSession, "near-duplicates")
     bound_batches(docs.sparkSession)
-    frequent = frequent_shingles(docs)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     signed = workspace.write(_signatures(docs, frequent), "signatures")
     classes = workspace.write(
         signed.where("class IS NOT NULL").groupBy("class").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch", ignorenulls=True).alias("sketch")
+            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
         ),
         "classes",
     )
-    first = signed.where("first IS NOT NULL").select("class", F.explode("first").alias("code"))
+    first = _first_shingles(docs, frequent)
     shared = first.groupBy("code").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).where("pivot < other")
+    shared = _small(workspace.write(shared.select("code", "pivot"), "shared"), workspace, "shared")
     groups = workspace.write(first.join(shared, "code").select("pivot", "class").distinct(), "groups")
 
     sized = groups.join(classes.drop("doc_id"), "class")

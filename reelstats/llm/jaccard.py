@@ -43,7 +43,9 @@ PERCENT = 80
 #: A shingle found in more than this share of the documents goes to the end of the global order.
 FREQUENT = 1 / 500
 #: The global order is cut at multiples of 2**(64 - FRAGMENT_BITS).
-FRAGMENT_BITS = 3
+FRAGMENT_BITS = 4
+#: Fragments counted first; they hold a quarter of the shingles that are not frequent.
+FIRST_FRAGMENTS = 2
 SKETCH_WORDS = 16
 #: Ids of documents to compare are sent to all executors up to this size, else joined by shuffle.
 BROADCAST_BYTES = 16 << 20
@@ -164,44 +166,60 @@ def _small(table: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     return F.broadcast(table) if workspace.size_bytes(name) <= BROADCAST_BYTES else table
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: Broadcast, workspace: Workspace, name: str) -> DataFrame:
-    """The pairs (a, b) of classes whose similarity suffices, by counting overlaps per fragment."""
-    pairs = workspace.write(pairs, f"{name}-pairs")
+def _overlaps(
+    pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: Broadcast, workspace: Workspace, name: str, fragments: range
+) -> DataFrame:
+    """a, b, and over these fragments of the global order: their overlap, and the size of each one's part."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = workspace.write(members.join(classes, "class").select("class", "doc_id"), f"{name}-documents")
     wanted = _small(wanted, workspace, f"{name}-documents")
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = (np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64)) << np.uint64(64 - FRAGMENT_BITS)
+        borders = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
         for batch in batches:
-            keys, fragments, codes = [], [], []
+            keys, numbers, codes = [], [], []
             for key, own in zip(batch.column("class").to_pylist(), _sets(batch.column("text"), frequent.value), strict=True):
-                for i, part in enumerate(np.split(own, np.searchsorted(own, cuts))):
-                    if len(part):
-                        keys.append(key)
-                        fragments.append(i)
-                        codes.append(part.view(np.int64))
+                ends = [0, *np.searchsorted(own, borders).tolist(), len(own)]
+                for i in fragments:
+                    keys.append(key)
+                    numbers.append(i)
+                    codes.append(own[ends[i] : ends[i + 1]].view(np.int64))
             yield pa.record_batch(
-                [pa.array(keys, pa.int64()), pa.array(fragments, pa.int32()), pa.array(codes, pa.list_(pa.int64()))],
+                [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(codes, pa.list_(pa.int64()))],
                 names=["class", "fragment", "codes"],
             )
 
-    # repeated doc_ids may bring several texts of one class: keep one count per fragment
     parts = texts.mapInArrow(cut, "class long, fragment int, codes array<long>")
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("codes").alias("of_a"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("codes").alias("of_b"))
-    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
-    overlap = (
+    each = pairs.select("a", "b", F.explode(F.sequence(F.lit(fragments[0]), F.lit(fragments[-1]))).alias("fragment"))
+    return (
         each.join(left, ["a", "fragment"])  # both joins read the same shuffled fragments
         .join(right, ["b", "fragment"])
-        .groupBy("a", "b", "fragment")
-        .agg(F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("partial"))
+        .groupBy("a", "b", "fragment")  # repeated documents bring a fragment several times
+        .agg(*[F.max(x).alias(k) for k, x in (("o", F.size(F.array_intersect("of_a", "of_b"))), ("p", F.size("of_a")), ("q", F.size("of_b")))])
         .groupBy("a", "b")
-        .agg(F.sum("partial").alias("overlap"))
+        .agg(F.sum("o").alias("overlap"), F.sum("p").alias("part_a"), F.sum("q").alias("part_b"))
     )
-    n, m = classes.select(F.col("class").alias("a"), "n"), classes.select(F.col("class").alias("b"), F.col("n").alias("m"))
-    return overlap.join(n, "a").join(m, "b").where(F.col("overlap") >= _needed(F.col("n"), F.col("m"))).select("a", "b")
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: Broadcast, workspace: Workspace, name: str) -> DataFrame:
+    """The pairs (a, b) of classes whose similarity suffices, by counting overlaps per fragment.
+
+    The first fragments settle most pairs: even if all that is left were shared,
+    it would be too little.  Only for the others are the rest counted.
+    """
+    n = classes.select(F.col("class").alias("a"), "n")
+    m = classes.select(F.col("class").alias("b"), F.col("n").alias("m"))
+    pairs = workspace.write(pairs, f"{name}-pairs")
+    some = _overlaps(pairs, classes, docs, frequent, workspace, f"{name}-first", range(FIRST_FRAGMENTS))
+    most = F.col("overlap") + F.least(F.col("n") - F.col("part_a"), F.col("m") - F.col("part_b"))
+    open_pairs = some.join(n, "a").join(m, "b").where(most >= _needed(F.col("n"), F.col("m")))
+    open_pairs = workspace.write(open_pairs.select("a", "b", "n", "m", F.col("overlap").alias("before")), f"{name}-open")
+    rest = _overlaps(open_pairs, classes, docs, frequent, workspace, f"{name}-rest", range(FIRST_FRAGMENTS, 1 << FRAGMENT_BITS))
+    total = F.col("before") + F.col("overlap")
+    return open_pairs.join(rest, ["a", "b"]).where(total >= _needed(F.col("n"), F.col("m"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> DataFrame:

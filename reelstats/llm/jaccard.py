@@ -13,6 +13,8 @@ summed for each pair, so no row ever holds a whole large set.
 Large groups stay cheap without dropping a link:
 
 - documents with equal sets are one class, compared once;
+- similar sets share not one but many of their first shingles; the more, the
+  closer their sizes are;
 - the classes sharing a first shingle are compared with one of them, the pivot,
   and joined to its component; only pairs that are still in different
   components are compared with each other, and of those only pairs whose size
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,11 @@ def _needed(n: Column, m: Column) -> Column:
     return F.ceil(PERCENT * (n + m) / F.lit(100.0 + PERCENT) - 1e-9)
 
 
+def _shared_first(n: Column, m: Column) -> Column:
+    """How many of their first shingles sets with ``n`` and ``m`` shingles share at least, if similar."""
+    return _needed(n, m) - F.ceil(PERCENT * F.greatest(n, m) / F.lit(100.0) - 1e-9) + 1
+
+
 def _may_link(a: str, b: str) -> Column:
     """Exact bounds: the sizes, and a lower bound of how many shingles only one set has."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -143,7 +150,7 @@ def _signatures(docs: DataFrame, frequent: Broadcast) -> DataFrame:
 
 
 def _first_shingles(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """(class, code): the shingles of which similar sets share one.  A task lists each class once."""
+    """(class, code, task): the shingles of which similar sets share some.  A task lists each class once."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
@@ -156,9 +163,11 @@ def _first_shingles(docs: DataFrame, frequent: Broadcast) -> DataFrame:
                     classes.append(key)
                     codes.append(own[: len(own) - math.ceil(len(own) * PERCENT / 100) + 1])
             keys = np.repeat(np.array(classes, np.int64), [len(c) for c in codes[1:]])
-            yield pa.record_batch([pa.array(keys), pa.array(np.concatenate(codes).view(np.int64))], names=["class", "code"])
+            task = np.full(len(keys), TaskContext.get().partitionId(), np.int32)
+            columns = [pa.array(keys), pa.array(np.concatenate(codes).view(np.int64)), pa.array(task)]
+            yield pa.record_batch(columns, names=["class", "code", "task"])
 
-    return docs.select("text").mapInArrow(first, "class long, code long")
+    return docs.select("text").mapInArrow(first, "class long, code long, task int")
 
 
 def _small(table: DataFrame, workspace: Workspace, name: str) -> DataFrame:
@@ -240,11 +249,13 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     first = _first_shingles(docs, frequent)
     shared = first.groupBy("code").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).where("pivot < other")
     shared = _small(workspace.write(shared.select("code", "pivot"), "shared"), workspace, "shared")
-    groups = workspace.write(first.join(shared, "code").select("pivot", "class").distinct(), "groups")
+    groups = workspace.write(first.join(shared, "code").groupBy("pivot", "class", "task").agg(F.count("*").alias("c")).groupBy("pivot", "class").agg(F.max("c").alias("common")), "groups")
 
     sized = groups.join(classes.drop("doc_id"), "class")
     pivots = classes.select(F.col("class").alias("pivot"), "n", "sketch")
     stars = sized.alias("x").join(pivots.alias("y"), "pivot").where("class <> pivot").where(_may_link("x", "y"))
+    # a star needs no completeness: what it leaves out is compared below
+    stars = stars.where(F.col("common") >= _shared_first(F.col("x.n"), F.col("y.n")))
     stars = stars.select(F.col("class").alias("a"), F.col("pivot").alias("b"))
     links = workspace.write(_similar(stars, classes, docs, frequent, workspace, "stars"), "star-links")
 
@@ -262,7 +273,11 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
         (F.col("x.n") > F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") > F.col("y.class")))
     )
     met = x.alias("x").join(y.alias("y"), ["pivot", "band"]).where(apart & _may_link("x", "y"))
-    met = met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    met = met.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")).agg(
+        F.sum(F.least("x.common", "y.common")).alias("common"),
+        F.first(_shared_first(F.col("x.n"), F.col("y.n"))).alias("least"),
+    )
+    met = met.where("common >= least").select("a", "b")
     links = links.union(workspace.write(_similar(met, classes, docs, frequent, workspace, "rest"), "rest-links"))
 
     found = components(links, workspace).withColumnsRenamed({"node": "class"})

@@ -67,7 +67,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array((starts[first] - words.offsets[rows[first]]).astype(np.int32)),
                      pa.array(np.diff(np.append(first, len(starts))).astype(np.int32))],
                     names=["doc_id", "anchor", "content", "at", "n"],
-                )
+                )
             at += len(text.offsets) - 1
 
 
@@ -94,7 +94,7 @@ def _border_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     [pa.array(ids[row + r].astype(np.int64)), pa.array(anchors[w].view(np.int64)),
                      pa.array(contents[w].view(np.int64)), pa.array((w - words.offsets[r]).astype(np.int32))],
                     names=["doc_id", "anchor", "content", "at"],
-                )
+                )
             row += len(text.offsets) - 1
 
 
@@ -102,11 +102,11 @@ def repeated_blocks(docs: DataFrame, workspace: Workspace) -> DataFrame:
     """(doc_id, at, n): ``n`` windows from word ``at`` on that an earlier document also has."""
     blocks = workspace.write(
         docs.select("doc_id", "text").mapInArrow(_blocks, "doc_id long, anchor long, content long, at int, n int"), "blocks"
-    )
+    )
     key = ["anchor", "content"]
     index = blocks.groupBy(key).agg(
         F.min(F.struct("doc_id", "at", "n")).alias("owner"), F.max("doc_id").alias("last")
-    )
+    )
     index = workspace.write(index, "index")
     copied = index.where("last > owner.doc_id").select(*key, F.col("owner.doc_id").alias("owner"))
     whole = blocks.join(copied, key).where("doc_id > owner").select("doc_id", "at", "n")
@@ -119,7 +119,7 @@ def repeated_blocks(docs: DataFrame, workspace: Workspace) -> DataFrame:
             _border_windows, "doc_id long, anchor long, content long, at int"
         ),
         "border-windows",
-    )
+    )
     earliest = windows.groupBy(key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("last > owner")
     single = windows.join(earliest, key).where("doc_id > owner").select("doc_id", "at", F.lit(1).alias("n"))
     return whole.union(single)
@@ -156,7 +156,7 @@ def _cut(separator: bytes | None):
                  pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("at", pa.int32()), ("n_words", pa.int32())])))],
                 names=[*names, "text", "n_words", "n_removed", "spans"],
-            )
+            )
 
     return cut
 

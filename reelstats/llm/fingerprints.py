@@ -153,7 +153,7 @@ def as_text(found: Digests) -> list[str]:
     raw = np.concatenate(
         [np.ascontiguousarray(x).view(np.uint8).reshape(found.texts, -1)
          for x in (count.astype("<u2"), total.astype("<u8"), check.astype("<u4"))], axis=1
-    )
+    )
     return [base64.b64encode(row.tobytes()).decode() for row in raw]
 
 
@@ -209,7 +209,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                  pa.array(as_text(a), pa.string()), pa.array(as_text(new), pa.string()),
                  pa.array(likeness(a, new)), pa.array(likeness(a, b))],
                 names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-            )
+            )
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "last", "doc_id")), batch.column("text"), strict=True):

@@ -144,7 +144,7 @@ def _signatures(docs: DataFrame, frequent: Broadcast) -> DataFrame:
                 [batch.column("doc_id").cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(sketches, pa.list_(pa.int64()))],
                 names=["doc_id", "class", "n", "sketch"],
-            )
+            )
 
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, class long, n long, sketch array<long>")
 
@@ -245,7 +245,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
             F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
         ),
         "classes",
-    )
+    )
     first = _first_shingles(docs, frequent)
     shared = first.groupBy("code").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).where("pivot < other")
     shared = _small(workspace.write(shared.select("code", "pivot"), "shared"), workspace, "shared")
@@ -262,7 +262,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     found = components(links, workspace, "star-components").withColumnsRenamed({"node": "class"})
     placed = workspace.write(
         sized.join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed"
-    )
+    )
     split = placed.groupBy("pivot").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     open_groups = placed.join(split.select("pivot"), "pivot")
     # similar sets fall in the same or the next size band; the larger one looks into both
@@ -276,7 +276,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     met = met.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")).agg(
         F.sum(F.least("x.common", "y.common")).alias("common"),
         F.first(_shared_first(F.col("x.n"), F.col("y.n"))).alias("least"),
-    )
+    )
     met = met.where("common >= least").select("a", "b")
     links = links.union(workspace.write(_similar(met, classes, docs, frequent, workspace, "rest"), "rest-links"))
 

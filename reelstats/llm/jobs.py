@@ -43,7 +43,7 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | N
     pieces = packing.pack(read_table(spark, base_dir, "documents"), path)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    )
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def document_segmentations(spark: SparkSession, base_dir: str, model_path: str |
     return found.select(
         "doc_id", "best.n_pieces", "best.score", F.crc32("best.ids").alias("ids_crc32"), "best.others",
         (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    )

@@ -158,7 +158,7 @@ def identify(model: Model, text: Column) -> Column:
             blocks = np.ascontiguousarray(letters[at[None, :] + np.arange(BLOCK)[:, None]]) if len(at) else np.zeros((0, 0), np.uint8)
             totals = np.stack([
                 np.bincount(rows, _phrases(blocks, lengths, a, len(model.symbols) + 1), len(texts)) for a in model.languages.values()
-            ])
+            ])
             best = totals.argmin(axis=0)
             least = totals.min(axis=0)
             second = np.partition(totals, 1, axis=0)[1] if len(names) > 1 else np.full(len(texts), np.inf)

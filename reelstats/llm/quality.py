@@ -29,7 +29,7 @@ from reelstats.llm.words import SPACES, by_row, pieces, row_sums, run_rows, runs
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_bars", "n_marks", "n_capitals", "n_digits",
-)
+)
 SYMBOLS = b"#*$%&|<>"
 #: Labelled rows used to learn the rules, at most about so many.
 LABELLED_ROWS = 20_000

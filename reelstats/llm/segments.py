@@ -28,7 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import (
     ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
+)
 from sentencepiece import SentencePieceProcessor
 
 from reelstats.llm.batches import bound_batches
@@ -44,7 +44,7 @@ _OTHER = StructType([StructField("score", DoubleType()), StructField("changes",
 RESULT = StructType([
     StructField("ids", BinaryType()), StructField("n_pieces", LongType()), StructField("score", DoubleType()),
     StructField("others", ArrayType(_OTHER)),
-])
+])
 
 
 class Lattice:
@@ -56,7 +56,7 @@ class Lattice:
         self.pieces = {
             model.id_to_piece(i): (i, model.get_score(i))
             for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
-        }
+        }
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError(f"{path}: pieces reach over several words")
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -166,7 +166,7 @@ class Segmenter:
             out.append({
                 "ids": joined[4 * into[a] : 4 * into[b]], "n_pieces": int(into[b] - into[a]), "score": score,
                 "others": self._others(values[a:b, 3:], score, lambda i, a=a: word(a + i)),
-            })
+            })
         return out
 
     def _others(self, lost: np.ndarray, score: float, word: Callable[[int], str]) -> list[dict]:
@@ -199,7 +199,7 @@ def n_best(path: str, n: int = N_BEST) -> Callable[[Column | str], Column]:
         ("others", pa.list_(pa.struct([
             ("score", pa.float64()), ("changes", pa.list_(pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))]))),
         ]))),
-    ])
+    ])
 
     bound_batches()
 

@@ -133,4 +133,4 @@ def judge(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow") ->
         "page_id", "host", "path",
         F.when(fits, F.get(labels, F.col("number"))).alias("rule"),
         F.when(fits, F.get(verdicts, F.col("number"))).otherwise(F.lit(otherwise)).alias("verdict"),
-    )
+    )

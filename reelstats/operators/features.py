@@ -97,25 +97,14 @@ def explode_genres(movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_vocabulary(df: DataFrame, max_genres: int = 1000) -> list[str]:
-    """Distinct genre elements of ``df.genres``, alphabetical.
+def genre_vocabulary(df: DataFrame) -> list[str]:
+    """Distinct genre elements of ``df.genres``, alphabetical; they become column names.
 
     The distinct genre strings are aggregated first (map-side, so rating rows
-    are never exploded), then split; only the distinct names reach the
-    driver; a bound guards against a column that is not categorical.
+    are never exploded), then split; only the distinct names reach the driver.
     """
-    names = (
-        df.select("genres")
-        .distinct()
-        .select(F.explode(F.split(F.col("genres"), r"\|")).alias("genre"))
-        .distinct()
-        .orderBy("genre")
-        .limit(max_genres + 1)
-        .collect()
-    )
-    if len(names) > max_genres:
-        raise ValueError(f"more than {max_genres} distinct genres; not a categorical column")
-    return [r["genre"] for r in names]
+    names = df.select("genres").distinct().select(F.explode(F.split(F.col("genres"), r"\|")).alias("genre"))
+    return sorted(r["genre"] for r in names.distinct().collect())
 
 
 def multi_hot_genres(df: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

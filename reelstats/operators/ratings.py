@@ -33,7 +33,7 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Each rating_id once, rating non-null and from 0.5 to 5.0 (the five rating columns)."""
-    filtered = ratings.select(*RATING_COLUMNS).where(usable(F.col("rating")))
+    filtered = ratings.select(*RATING_COLUMNS).where(F.col("rating").between(MIN_RATING, MAX_RATING))
     # Copies are equal in every column, so keeping any row per rating_id is
     # exact; the shuffle is on rating_id, which no skewed user or film affects.
     return filtered.dropDuplicates(["rating_id"])

@@ -51,8 +51,8 @@ def reject_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_history(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
     """Usable history plus new distinct valid delivered ratings, written to ``ws``."""
     incoming = valid_rating_lines(checked_rating_lines(spark, base_dir, ws), LINE_KEYS)
-    history = usable_ratings(read_ratings(spark, base_dir))
-    return ws.write(merge_ratings(history, incoming), "ratings")
+    loaded = read_ratings(spark, base_dir)
+    return ws.write(merge_ratings(usable_ratings(loaded), incoming, loaded), "ratings")
 
 
 def merge_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ fresh AS (
 )
 SELECT rating_id, user_id, movie_id, rating, rated_at, false AS is_new FROM usable
 UNION ALL
-SELECT (SELECT coalesce(max(rating_id), 0) FROM usable) + 1 + (files.f << 32) + fresh.line_no,
+SELECT (SELECT coalesce(max(rating_id), 0) FROM ratings) + 1 + (files.f << 32) + fresh.line_no,
     user_id, movie_id, rating, rated_at, true
 FROM fresh JOIN files USING (file)"""
 

@@ -10,7 +10,6 @@ keeps a snapshot of prepared splits for its reports.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +29,17 @@ TEST_SEED = 2022
 DEV, VALIDATION, TRAIN, TEST = "dev", "validation", "train", "test"
 
 
-def _fingerprint(base_dir: str, names: tuple[str, ...]) -> tuple:
+def _fingerprint(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> tuple:
+    """Path, length and modification time of every file of the tables, on whatever storage they lie."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     parts = []
-    for n in names:
-        p = table_path(base_dir, n)
-        try:
-            st = os.stat(p)
-            parts.append((n, st.st_size, st.st_mtime_ns))
-        except OSError:
-            # Not a local path (object store, HDFS): key on the path alone.
-            parts.append((n, p))
-    return tuple(parts)
+    for name in names:
+        path = hadoop.Path(table_path(base_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(parts))
 
 
 @dataclass
@@ -94,7 +93,7 @@ _CACHE: dict[tuple, Prepared] = {}
 
 def prepared(spark: SparkSession, base_dir: str) -> Prepared:
     """Prepared tables for the ratings and movies of ``base_dir``."""
-    key = (checkpoint_root(spark), os.path.abspath(base_dir), _fingerprint(base_dir, ("ratings", "movies")))
+    key = (checkpoint_root(spark), _fingerprint(spark, base_dir, ("ratings", "movies")))
     hit = _CACHE.get(key)
     if hit is None or hit.spark is not spark:
         hit = Prepared(spark, base_dir, Workspace.create(spark, "prepared"))

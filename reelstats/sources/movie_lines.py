@@ -30,7 +30,7 @@ def classify_movie_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     repaired = repair_lines(lines, raw_col)
     text = strip_one_trailing_cr(F.col("fixed").cast("string"))
     ident, title, genres = split_fields(text, "::", 3)
-    movie_id = F.when(ident.rlike("^[0-9]+$"), ident).try_cast("long")
+    movie_id = F.when(ident.rlike(r"^[0-9]+\z"), ident).try_cast("long")
     return repaired.select(
         "*",
         movie_id.alias("movie_id"),
@@ -44,5 +44,5 @@ def classify_movie_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
 def split_film_text(text_col: str = "line") -> list:
     """movie_id (digits only, else null), title and genres of a ``::`` line."""
     ident, title, genres = split_fields(F.col(text_col), "::", 3)
-    movie_id = F.when(ident.rlike("^[0-9]+$"), ident).try_cast("long")
+    movie_id = F.when(ident.rlike(r"^[0-9]+\z"), ident).try_cast("long")
     return [movie_id.alias("movie_id"), title.alias("title"), genres.alias("genres")]

@@ -204,3 +204,41 @@ def test_each_archive_unpacks_in_its_own_task(spark):
     placed = unpack_archives(archives).select("path", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(placed) == 5
     assert len({r["task"] for r in placed}) == 5
+
+
+def test_carriage_return_after_a_field_is_rejected(spark):
+    from reelstats.sources.rating_lines import classify_rating_lines
+
+    lines = spark.createDataFrame([("1::2::4.0::1230768000\r",), ("1\n::2::4.0::1230768000",), ("1::2::4.0::1230768000 ",)], "line string")
+    assert [r.reason for r in classify_rating_lines(lines).collect()] == ["bad rated_at", "bad user_id", None]
+
+
+def test_new_ids_exceed_those_of_unusable_ratings(spark):
+    columns = "rating_id long, user_id long, movie_id long, rating double, rated_at long"
+    loaded = spark.createDataFrame([(1, 1, 1, 4.0, 10), (12, 1, 2, 0.0, 11)], columns)
+    incoming = spark.createDataFrame(
+        [("f", 1, 5, 5, 3.0, 20)], "file string, line_no long, user_id long, movie_id long, rating double, rated_at long"
+    )
+    merged = merge_ratings(loaded.where("rating > 0"), incoming, loaded)
+    assert merged.where("is_new").first().rating_id > 12
+
+
+def test_undated_catalogue_file_loses_to_a_dated_one(spark):
+    from reelstats.operators.catalogue import latest_updates
+
+    updates = spark.createDataFrame(
+        [(1, "new", "", "movies-2009-01-02.dat", 1), (1, "undated", "", "movies.dat", 1)],
+        "movie_id long, title string, genres string, file string, line_no long",
+    )
+    assert latest_updates(updates).first().title == "new"
+
+
+def test_prepared_data_follows_a_table_behind_a_url(spark, scratch):
+    from reelstats.plans.feature_jobs import enrich_ratings
+
+    spark.createDataFrame([(1, "A (1999)", "Drama")], "movie_id long, title string, genres string").write.parquet(f"{scratch}/movies.parquet")
+    rows = [(i, i, 1, 4.0, 1_000_000_000 + i) for i in range(40)]
+    for n in (40, 7):
+        table = spark.createDataFrame(rows[:n], "rating_id long, user_id long, movie_id long, rating double, rated_at long")
+        table.selectExpr("*", "timestamp_seconds(rated_at) AS loaded_at").write.mode("overwrite").parquet(f"{scratch}/ratings.parquet")
+        assert enrich_ratings(spark, f"file://{scratch}").count() == n

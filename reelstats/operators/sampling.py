@@ -54,7 +54,7 @@ def with_stratum(df: DataFrame, target: str, group: Sequence[str] = ()) -> DataF
 
 
 def sample_size(n: Column, fraction: float) -> Column:
-    """ceil(fraction * n) in exact arithmetic (0.1 * 30 is 3, not 3.0000000000000004)."""
+    """ceil(fraction * n) in exact arithmetic."""
     f = Fraction(str(fraction))
     return ((n * F.lit(f.numerator) + F.lit(f.denominator - 1)) / F.lit(f.denominator)).cast("long")
 

@@ -16,7 +16,7 @@ have no pieces and score 0.
 
 from __future__ import annotations
 
-import heapq
+from bisect import insort
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import combinations
@@ -24,6 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import (
@@ -60,7 +61,10 @@ class Lattice:
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError(f"{path}: pieces reach over several words")
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.pieces))
+        self.matches = Automaton()  # finds all pieces in a word in one pass
+        for piece, (i, score) in self.pieces.items():
+            self.matches.add_word(piece, (len(piece), score, (i,)))
+        self.matches.make_automaton()
         #: Worse than any common piece, so that bytes are a last resort.
         self.byte_score = min(s for _, s in self.pieces.values() if s > -1e8) - 10
         self.text = [b""] * len(ids)
@@ -71,39 +75,44 @@ class Lattice:
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best (score, ids) of a word, best first; ties in a fixed order."""
-        size, pieces, longest = len(word), self.pieces, self.longest
-        best = [0.0] + [-float("inf")] * size
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        size = len(word)
+        best = [0.0] * (size + 1)
+        into: list[list] = [[] for _ in range(size + 1)]
+        for last, (length, score, ids) in self.matches.iter(word):
+            into[last + 1].append((last + 1 - length, score, ids))
         for end in range(1, size + 1):
-            top = best[end]
-            for start in range(max(0, end - longest), end):
-                found = pieces.get(word[start:end])
-                if found:
-                    into[end].append((start, found[1], (found[0],)))
-                    if best[start] + found[1] > top:
-                        top = best[start] + found[1]
-            if word[end - 1] not in pieces:
-                spelled = tuple(self.bytes[b] for b in word[end - 1].encode())
-                score = self.byte_score * len(spelled)
-                into[end].append((end - 1, score, spelled))
-                top = max(top, best[end - 1] + score)
-            best[end] = top
-        found_best: list[tuple[float, list[int]]] = []
-        heap: list[tuple[float, int, int, float, tuple]] = [(-best[size], 0, size, 0.0, ())]
+            ways = [(best[start] + score, start, ids) for start, score, ids in into[end]]
+            if word[end - 1] not in self.pieces:
+                spelled = tuple([self.bytes[b] for b in word[end - 1].encode()])
+                ways.append((best[end - 1] + self.byte_score * len(spelled), end - 1, spelled))
+            if len(ways) > 1:
+                ways.sort(reverse=True)
+            best[end] = ways[0][0]
+            into[end] = ways
+        # What a path loses against the best one is known before it is finished, so the
+        # queue needs no more entries than there are segmentations still wanted.
+        done: list[tuple[float, list[int]]] = []
+        queue: list[tuple[float, int, int, tuple]] = [(0.0, 0, size, ())]
         pushed = 0
-        while heap and len(found_best) < n:
-            _, _, at, score, path = heapq.heappop(heap)
-            if not at:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found_best.append((score, ids))
-                continue
-            for start, more, own in into[at]:
-                pushed += 1
-                heapq.heappush(heap, (-(best[start] + more + score), pushed, start, score + more, (own, path)))
-        return found_best
+        while queue and len(done) < n:
+            lost, _, at, path = queue.pop(0)
+            room = n - 1 - len(done)
+            while at:
+                ways = into[at]
+                top, start, own = ways[0]
+                for score, other, ids in ways[1 : room + 1]:
+                    more = lost + top - score
+                    if len(queue) >= room and more >= queue[room - 1][0]:
+                        break
+                    pushed += 1
+                    insort(queue, (more, pushed, other, (ids, path)))
+                at, path = start, (own, path)
+            ids = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            done.append((best[size] - lost, ids))
+        return done
 
 
 class Segmenter:

@@ -8,6 +8,8 @@ top-k preview, which Spark plans as a distributed take-ordered.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.ratings import usable_ratings
 from reelstats.operators.util import scalar
 from reelstats.plans.prepare import prepared
+from reelstats.session import Workspace
 from reelstats.sources.tables import read_ratings
 
 DECILES = [round(i / 10, 1) for i in range(11)]
 QUARTILES = [0.25, 0.5, 0.75]
 # Genre names counted as text matches in the genre strings.
 MENTIONED_GENRES = ["Drama", "Comedy", "Thriller", "Romance"]
+TOP_FILMS = 10
 TEXT_COLUMNS = {"title", "genres"}
 DATE_COLUMNS = {"review_date"}
 
@@ -37,17 +41,18 @@ def rank_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def rank_by_count(df: DataFrame, count_col: str, tie: str, name: str = "rank") -> DataFrame:
+def rank_by_count(df: DataFrame, count_col: str, tie: str, workspace: Workspace, name: str = "rank") -> DataFrame:
     """Rank by ``count_col`` descending, then ``tie`` ascending, without a
-    single-task window over all rows: an offset per distinct count (a small
-    table) plus a row number within each count."""
-    per_count = df.groupBy(count_col).agg(F.count(F.lit(1)).alias("__k"))
-    before = F.coalesce(
-        F.sum("__k").over(Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    offsets = per_count.select(count_col, before.alias("__before"))
-    within = F.row_number().over(Window.partitionBy(count_col).orderBy(F.col(tie).asc()))
-    return df.join(offsets, count_col).withColumn(name, F.col("__before") + within).drop("__before")
+    single-task window over all rows: rows are dealt into ranges of that order
+    and written, then numbered within their range after all earlier ranges.
+    Ranges also cut between ties, so a count that most rows share is spread."""
+    order = [F.desc(count_col), F.asc(tie)]
+    ranges = workspace.write(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__k"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return ranges.join(offsets, "__range").withColumn(name, F.col("__before") + within).drop("__before", "__range")
 
 
 def whole_vs_half_stars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +180,8 @@ def user_mean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def most_rated_items(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = _item_counts(_dev(spark, base_dir))
-    return rank_by_count(counts, "n", "movie_id").select(F.col("rank").cast("long"), "movie_id", "title", "n")
+    ws = Workspace.create(spark, "most_rated_items")
+    return rank_by_count(counts, "n", "movie_id", ws).select(F.col("rank").cast("long"), "movie_id", "title", "n")
 
 
 def rating_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,7 +279,7 @@ def histogram(values: DataFrame, value: str, width: float, group: list[str] | No
         *g, bin_centre(F.col("__i"), width).alias("centre"), F.coalesce(F.col("n"), F.lit(0)).alias("n")
     )
     if keep_nulls:
-        nulls = binned.where(F.col("__i").isNull()).groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
+        nulls = binned.where(F.col("__i").isNull()).groupBy(*g).agg(F.count(F.lit(1)).alias("n")).where("n > 0")
         filled = filled.unionByName(nulls.select(*g, F.lit(None).cast("double").alias("centre"), "n"))
     return filled
 
@@ -349,21 +355,46 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All descriptive profiles as one long table (section, label, value, n)."""
-    base = spark
+    """All descriptive profiles as one long table (section, label, value, n).
+
+    ``value`` is the measured or counted value where it is a number, ``n`` the
+    rows (or films and users) behind it; what a profile does not have is null.
+    Films are listed up to the ``TOP_FILMS`` most rated.
+    """
+    none = F.lit(None)
+
+    def section(name: str, profile: DataFrame, label: Column, value: Column = none, n: Column = none) -> DataFrame:
+        return profile.select(
+            F.lit(name).alias("section"), label.cast("string").alias("label"), value.cast("double").alias("value"), n.cast("long").alias("n")
+        )
+
+    def at(key: str, place: str) -> Column:
+        return F.concat_ws("@", F.col(key), F.col(place).cast("string"))
+
+    n = F.col("n")
+    totals = distinct_counts(spark, base_dir).unpivot([], ["users", "movies", "ratings"], "what", "n")
+    columns = column_summary(spark, base_dir)
+    summary = columns.unpivot(
+        ["column_name", "rows"], ["min", "q1", "median", "mean", "q3", "max"], "statistic", "value"
+    )
+    films = _item_counts(_dev(spark, base_dir)).orderBy(F.desc("n"), "movie_id").limit(TOP_FILMS)
     sections = [
-        rating_value_counts(base, base_dir).select(F.lit("rating_value_counts").alias("section"), _one_decimal(F.col("rating")).alias("label"), F.col("rating").alias("value"), "n"),
-        release_year_counts(base, base_dir).select(F.lit("release_year_counts"), F.col("item_year").cast("string"), F.col("item_year").cast("double"), "n"),
-        item_age_counts(base, base_dir).select(F.lit("item_age_counts"), F.col("item_age").cast("string"), F.col("item_age").cast("double"), "n"),
-        genre_counts(base, base_dir).select(F.lit("genre_counts"), "genre", F.lit(None).cast("double"), "n"),
-        genre_rank(base, base_dir).select(F.lit("genre_strings"), "genres", F.lit(None).cast("double"), "n"),
-        column_deciles(base, base_dir).select(F.lit("column_deciles"), F.concat_ws("@", "column_name", F.col("p").cast("string")), "value", F.lit(None).cast("long")),
-        mean_rating_deciles(base, base_dir).select(F.lit("mean_rating_deciles"), F.concat_ws("@", "entity", F.col("p").cast("string")), "value", F.lit(None).cast("long")),
-        rating_histogram(base, base_dir).select(F.lit("rating_histogram"), F.col("centre").cast("string"), "centre", "n"),
-        mean_rating_histogram(base, base_dir).select(F.lit("mean_rating_histogram"), F.concat_ws("@", "entity", F.col("centre").cast("string")), "centre", "n"),
-        distinct_counts(base, base_dir).select(F.lit("distinct_counts"), F.lit("users"), F.col("users").cast("double"), "ratings"),
+        section("distinct_counts", totals, F.col("what"), n=n),
+        section("column_summary", summary.where("value IS NOT NULL"), at("column_name", "statistic"), F.col("value"), F.col("rows")),
+        section("column_nulls", columns, F.col("column_name"), n=F.col("nulls")),
+        section("top_films", films, F.col("title"), F.col("movie_id"), n),
+        section("rating_value_counts", rating_value_counts(spark, base_dir), _one_decimal(F.col("rating")), F.col("rating"), n),
+        section("release_year_counts", release_year_counts(spark, base_dir), F.col("item_year"), F.col("item_year"), n),
+        section("item_age_counts", item_age_counts(spark, base_dir), F.col("item_age"), F.col("item_age"), n),
+        section("genre_counts", genre_counts(spark, base_dir), F.col("genre"), n=n),
+        section("genre_strings", genre_rank(spark, base_dir), F.col("genres"), n=n),
+        section("genre_mentions", genre_mentions(spark, base_dir), F.col("genre"), n=F.col("mentions")),
+        section("mean_rating_counts", mean_rating_counts(spark, base_dir), F.col("entity"), F.col("mean_rating"), F.col("entities")),
+        section("column_deciles", column_deciles(spark, base_dir), at("column_name", "p"), F.col("value")),
+        section("mean_rating_deciles", mean_rating_deciles(spark, base_dir), at("entity", "p"), F.col("value")),
+        section("rating_histogram", rating_histogram(spark, base_dir), F.col("centre"), F.col("centre"), n),
+        section("year_histogram", year_histogram(spark, base_dir), F.col("centre"), F.col("centre"), n),
+        section("age_histogram", age_histogram(spark, base_dir), F.col("centre"), F.col("centre"), n),
+        section("mean_rating_histogram", mean_rating_histogram(spark, base_dir), at("entity", "centre"), F.col("centre"), n),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.union(s)
-    return out.toDF("section", "label", "value", "n")
+    return reduce(DataFrame.unionByName, sections)

@@ -7,8 +7,10 @@ the fewer of them.  The language that needs the fewest phrases for each
 character wins.
 
 Texts are normalised: letters are lower-cased and everything between them is
-one space.  They are parsed in blocks of ``BLOCK`` characters, thousands of
-blocks in step, so a very long text is no slower than many short ones.
+one space.  Accents and vowel signs count as letters.  Letters are spelled in
+UTF-8, so a table of some hundred bytes tells the letters of all scripts apart.
+Texts are parsed in blocks of ``BLOCK`` bytes, thousands of blocks in step, so a
+very long text is no slower than many short ones.
 
 A null text, and one without a letter, is ``und`` (undetermined) with score 0.
 Ties go to the language first in the alphabet.
@@ -17,6 +19,8 @@ Ties go to the language first in the alphabet.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +39,26 @@ SAMPLE_CHARACTERS = 40_000
 SAMPLE_DOCUMENTS = 100
 SAMPLE_EACH = 2_000
 BLOCK = 512
-_BATCH_CHARACTERS = 1_000_000
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_BATCH_BYTES = 1_000_000
+
+
+def _letters() -> str:
+    """Letters, numbers that are no digits, and marks such as vowel signs: ranges for a regular expression."""
+    ranges: list[list[int]] = []
+    for code, c in enumerate(map(chr, range(sys.maxunicode + 1))):
+        if c.isalnum() and not c.isdecimal() or unicodedata.category(c)[0] == "M":
+            if ranges and ranges[-1][1] == code - 1:
+                ranges[-1][1] = code
+            else:
+                ranges.append([code, code])
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges)
+
+
+_NOT_LETTERS = re.compile(f"[^{_letters()}]+")
 
 
 class Automaton(NamedTuple):
-    """Transitions of a suffix automaton: from state, symbol, to state; state 0 is the start."""
+    """Transitions of a suffix automaton: from state, byte, to state; state 0 is the start."""
 
     source: np.ndarray
     symbol: np.ndarray
@@ -49,7 +67,6 @@ class Automaton(NamedTuple):
 
 
 class Model(NamedTuple):
-    symbols: str
     languages: dict[str, Automaton]
 
 
@@ -57,8 +74,8 @@ def normalise(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text.lower())
 
 
-def suffix_automaton(text: list[int]) -> Automaton:
-    """The smallest automaton that reads exactly the substrings of ``text``, built letter by letter."""
+def suffix_automaton(text: bytes) -> Automaton:
+    """The smallest automaton that reads exactly the substrings of ``text``, built byte by byte."""
     step: list[dict[int, int]] = [{}]
     link, length = [-1], [0]
     last = 0
@@ -99,7 +116,7 @@ def fit(docs: DataFrame, learn_from: Column | None = None) -> Model:
     rows = rows if learn_from is None else rows.where(learn_from)
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return Model("", {})
+        return Model({})
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     most = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, SAMPLE_DOCUMENTS / n) * (1 << 30)))])
     picked = rows.where(draw < most[F.col("lang")]).select("lang", draw.alias("draw"), "doc_id", F.substring("text", 1, SAMPLE_EACH).alias("text"))
@@ -107,26 +124,28 @@ def fit(docs: DataFrame, learn_from: Column | None = None) -> Model:
     for r in sorted(picked.collect(), key=lambda r: (r["lang"], r["draw"], r["doc_id"], r["text"])):
         samples[r["lang"]] = samples.get(r["lang"], "") + " " + normalise(r["text"])
     samples = {k: v[:SAMPLE_CHARACTERS] for k, v in samples.items() if v.strip()}
-    symbols = "".join(sorted(set("".join(samples.values()))))[:254]
-    number = {c: i + 1 for i, c in enumerate(symbols)}
-    return Model(symbols, {k: suffix_automaton([number.get(c, 0) for c in v]) for k, v in sorted(samples.items())})
+    return Model({k: suffix_automaton(v.encode()) for k, v in sorted(samples.items())})
 
 
-def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton, symbols: int) -> np.ndarray:
+def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Phrases that each block needs; ``blocks`` has a row for each position, longest blocks first."""
+    known = np.unique(automaton.symbol)
+    column = np.zeros(256, np.uint8)  # 0: bytes that the sample lacks, which no move reads
+    column[known] = np.arange(1, len(known) + 1)
+    symbols = len(known) + 1
     # moves that end a phrase lead to where its last letter would begin the next one, as negative numbers
     table = np.zeros((automaton.states, symbols), np.int32)
     start = np.zeros(symbols, np.int32)
     first = automaton.source == 0
-    start[automaton.symbol[first]] = automaton.target[first]
+    start[column[automaton.symbol[first]]] = automaton.target[first]
     table[:] = -start - 1
-    table[automaton.source, automaton.symbol] = automaton.target
+    table[automaton.source, column[automaton.symbol]] = automaton.target
     table = table.ravel()
     found = np.zeros(blocks.shape[1], np.int32)
     state = np.zeros(blocks.shape[1], np.int64)
     active = np.searchsorted(-lengths, -np.arange(len(blocks)), "left")
     for letters, n in zip(blocks, active.tolist(), strict=True):
-        to = table[state[:n] * symbols + letters[:n]]
+        to = table[state[:n] * symbols + column[letters[:n]]]
         ended = to < 0
         found[:n] += ended
         state[:n] = np.where(ended, -to - 1, to)
@@ -141,12 +160,10 @@ def identify(model: Model, text: Column) -> Column:
     def run(column: pa.Array) -> pa.Array:
         model = shared.value
         names = list(model.languages)
-        code = np.zeros(0x110000, np.uint8)
-        code[[ord(c) for c in model.symbols]] = np.arange(1, len(model.symbols) + 1)
 
-        def judge(texts: list[str]) -> tuple[list[str], list[float]]:
+        def judge(texts: list[bytes]) -> tuple[list[str], list[float]]:
             sizes = np.array([len(t) for t in texts], np.int64)
-            letters = code[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+            letters = np.frombuffer(b"".join(texts), np.uint8)
             begins = np.concatenate(([0], np.cumsum(sizes)))[:-1]
             count = -(-sizes // BLOCK)
             rows = np.repeat(np.arange(len(texts)), count)
@@ -156,9 +173,7 @@ def identify(model: Model, text: Column) -> Column:
             rows, lengths, at = rows[order], lengths[order], (begins[rows] + nth * BLOCK)[order]
             letters = np.append(letters, np.zeros(BLOCK, np.uint8))
             blocks = np.ascontiguousarray(letters[at[None, :] + np.arange(BLOCK)[:, None]]) if len(at) else np.zeros((0, 0), np.uint8)
-            totals = np.stack([
-                np.bincount(rows, _phrases(blocks, lengths, a, len(model.symbols) + 1), len(texts)) for a in model.languages.values()
-            ])
+            totals = np.stack([np.bincount(rows, _phrases(blocks, lengths, a), len(texts)) for a in model.languages.values()])
             best = totals.argmin(axis=0)
             least = totals.min(axis=0)
             second = np.partition(totals, 1, axis=0)[1] if len(names) > 1 else np.full(len(texts), np.inf)
@@ -169,8 +184,8 @@ def identify(model: Model, text: Column) -> Column:
         labels, scores = [UNDETERMINED] * n, [0.0] * n
         while at < n and names:
             held, places, size = [], [], 0
-            while at < n and size < _BATCH_CHARACTERS:
-                text = normalise(column[at].as_py() or "")
+            while at < n and size < _BATCH_BYTES:
+                text = normalise(column[at].as_py() or "").encode()
                 if text.strip():
                     held.append(text)
                     places.append(at)

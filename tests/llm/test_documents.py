@@ -102,6 +102,19 @@ def test_language_of_held_out_text(spark, nothing):
     assert language.fit(nothing).languages == {}
 
 
+def test_language_by_letters_of_any_script(spark):
+    """Made-up languages with equal word lengths: one of 300 letters, two of other letters, two that differ in vowel signs."""
+    rng = np.random.default_rng(2)
+    signs = {"xd": "\u093e\u0940", "xe": "\u0941\u0947"}
+    sounds = {"xa": [chr(0x4E00 + i) for i in range(300)], "xb": [chr(0xAC00 + i) for i in range(20)], "xc": [chr(0xB000 + i) for i in range(20)]}
+    sounds |= {lang: [chr(0x0915 + i) + sign for i in range(10) for sign in both] for lang, both in signs.items()}
+    data = [(i, " ".join("".join(rng.choice(sounds[lang], 3)) for _ in range(60)), lang) for i, lang in enumerate(sorted(sounds) * 20)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    model = language.fit(docs, F.col("doc_id") < 50)
+    found = docs.select("doc_id", language.identify(model, F.col("text")).lang_pred.alias("lang")).collect()
+    assert {r.doc_id: r.lang for r in found} == {i: lang for i, _, lang in data}
+
+
 def test_fingerprints_tell_what_changed(documents, rows, nothing):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents).collect()}
     texts = [t or "" for _, t in rows]

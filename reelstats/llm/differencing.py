@@ -46,8 +46,15 @@ def divide(sizes: Sequence[int], ways: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fill_windows(sizes: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``divide``, with the fewest sets, then one more as long as a sum exceeds ``capacity``."""
-    ways = max(1, -(-int(sum(sizes)) // capacity))
+    """As ``divide``, with the fewest sets, then one more as long as a sum exceeds ``capacity``.
+
+    No sizes need no sets.
+    """
+    if not len(sizes):
+        return divide(sizes, 0)
+    # k sizes at most go into a set if each is over a (k + 1)th of the capacity
+    large = np.asarray(sizes)
+    ways = max(-(-int(large.sum()) // capacity), *(-(-int((large * (k + 1) > capacity).sum()) // k) for k in range(1, 9)))
     while True:
         places, sums = divide(sizes, ways)
         if sums.max() <= capacity:

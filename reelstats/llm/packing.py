@@ -4,8 +4,10 @@ Documents are tokenized and gathered into pools of some hundred windows.  In a
 pool the longest documents are set aside; Karmarkar-Karp differencing deals the
 others, whole, into near-equal windows, and uses more windows as long as one is
 too full.  What then is free in a window is filled with pieces cut from the
-documents set aside, and the rest of those is cut into whole windows.  What is
-left over goes on to the next pool, so only a task's last window needs padding.
+documents set aside, and the rest of those is cut into whole windows.  Where
+documents fit together badly, as those of just over half a window do, more are
+set aside, until their tokens fill all the room.  What is left over goes on to
+the next pool, so only a task's last window needs padding.
 
 A task packs the documents of its own input partition as it reads them: there
 is no shuffle, and memory holds one pool.  The same partitions give the same
@@ -14,6 +16,7 @@ windows when a lost task runs again.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from reelstats.llm.batches import bound_batches
-from reelstats.llm.differencing import fill_windows
+from reelstats.llm.differencing import divide, fill_windows
 from reelstats.llm.tokens import encoder
 
 WINDOW = 1024
 #: Windows that are filled together.
 POOL = 128
-#: Share of a pool's tokens that may be cut to fill windows up.
+#: Share of a pool's tokens that is set aside at first, to be cut to fill windows up.
 CUT_SHARE = 0.08
 
 #: A piece: document, its first id there, ids, the document's ids in all.
@@ -38,18 +41,21 @@ Piece = tuple[int, int, np.ndarray, int]
 def fill(pieces: list[Piece], window: int, last: bool) -> tuple[list[list[Piece]], list[Piece]]:
     """(windows, what is left over) of a pool; nothing is left over from the ``last`` one."""
     pieces = sorted(pieces, key=lambda p: (-len(p[2]), p[0], p[1]))
-    total = sum(len(p[2]) for p in pieces)
+    sizes = [len(p[2]) for p in pieces]
+    total = sum(sizes)
     apart, cut = 0, 0
-    while apart < len(pieces) and (len(pieces[apart][2]) >= window or cut < CUT_SHARE * total):
-        cut += len(pieces[apart][2])
+    while apart < len(pieces) and (sizes[apart] >= window or cut < CUT_SHARE * total):
+        cut += sizes[apart]
         apart += 1
+    full = total // window  # so many windows can be filled; with more, what is set aside falls short of the room
+    places, sums = fill_windows(sizes[apart:], window)
+    if len(sums) > full:
+        apart = bisect_left(range(len(pieces)), True, apart, key=lambda k: full > 0 and divide(sizes[k:], full)[1].max() <= window)
+        places, sums = fill_windows(sizes[apart:], window)
     whole, spare = pieces[apart:], pieces[:apart][::-1]
-    windows: list[list[Piece]] = []
-    if whole:
-        places, sums = fill_windows([len(p[2]) for p in whole], window)
-        windows = [[] for _ in sums]
-        for place, piece in zip(places.tolist(), whole, strict=True):
-            windows[place].append(piece)
+    windows: list[list[Piece]] = [[] for _ in sums]
+    for place, piece in zip(places.tolist(), whole, strict=True):
+        windows[place].append(piece)
 
     def take(room: int) -> Iterator[Piece]:
         while room and spare:

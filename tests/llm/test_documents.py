@@ -85,6 +85,20 @@ def test_every_token_is_packed_once(documents, rows, nothing):
     assert packing.pack(nothing, BPE).count() == 0
 
 
+def test_only_the_last_window_has_room():
+    """Made-up documents that fit together badly in windows of 1,024, and some that fit well."""
+    rng = np.random.default_rng(3)
+    pools = [[size] * 250 for size in (345, 520, 600, 700, 1023)] + [rng.integers(520, 750, 200).tolist(), rng.integers(1, 3000, 90).tolist()]
+    for sizes in [*pools, [300], [600, 600], [100] * 15]:
+        for last in (False, True):
+            pieces = [(i, 0, np.arange(n, dtype=np.uint32), n) for i, n in enumerate(sizes)]
+            windows, rest = packing.fill(pieces, 1024, last)
+            lengths = sorted(sum(len(p[2]) for p in held) for held in windows)
+            assert set(lengths[last:]) <= {1024} and sum(len(p[2]) for p in rest) < (1 if last else 1024)
+            got = sorted((doc, start + k, v) for held in [*windows, rest] for doc, start, ids, _ in held for k, v in enumerate(ids.tolist()))
+            assert got == [(i, k, k) for i, n in enumerate(sizes) for k in range(n)]
+
+
 def test_language_of_held_out_text(spark, nothing):
     """Two made-up languages that differ in their syllables."""
     rng = np.random.default_rng(1)

@@ -1,4 +1,4 @@
-"""Substring dedup: relative Lempel-Ziv parsing of documents against indexed blocks.
+"""Substring dedup: passages that an earlier document has too, found by hashes of blocks.
 
 Every document is cut into reference blocks whose borders depend only on the
 words near them: each window of ``WINDOW`` words has an anchor, the smallest
@@ -7,11 +7,10 @@ same anchor form a block.  Equal passages are therefore cut alike wherever
 they stand.  The index holds each distinct block with the first document, by
 doc_id, that has it.
 
-A document is parsed greedily into factors: a block that an earlier document
-has too continues the current factor whole.  Where a factor ends, blocks share
-their anchor but not all their words; there, and only there, single windows
-are looked up, which gives the factor's exact end.  Factors are at least one
-window long, and their words are duplicate spans.
+A block that an earlier document has too is repeated whole.  Where a repeated
+passage ends, blocks share their anchor but not all their words; there, and only
+there, single windows are looked up, which gives the passage's exact end.  The
+words of all repeated blocks and windows are duplicate spans.
 
 Texts are only hashed, never paired: a passage in very many documents costs
 one row per document, and joins on it can be split.  Null and blank texts, and

@@ -1,7 +1,4 @@
-"""Shared Spark session and table folders for the tests.
-
-TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1 (and odd).
-"""
+"""Shared Spark session for the tests."""
 
 from __future__ import annotations
 
@@ -16,10 +13,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

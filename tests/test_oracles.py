@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from given_tables import data_dir
 from oracle_compare import compare, duck
 
 from reelstats.plans import feature_jobs as fj

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from given_tables import data_dir
 
 from reelstats.plans.profile_jobs import histogram, profile_report, rank_by_count
 from reelstats.session import Workspace

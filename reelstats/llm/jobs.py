@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import archive, factors, fingerprints, jaccard, language, packing, quality, segments, urls
+from reelstats.llm import archive, divergence, factors, fingerprints, jaccard, language, packing, quality, segments, urls
 from reelstats.session import Workspace
 from reelstats.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def document_segmentations(spark: SparkSession, base_dir: str, model_path: str |
         "doc_id", "best.n_pieces", "best.score", F.crc32("best.ids").alias("ids_crc32"), "best.others",
         (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words set each apart."""
+    return divergence.audit_sources(read_table(spark, base_dir, "documents"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import archive, divergence, factors, fingerprints, jaccard, language, packing, quality, segments, urls
+from reelstats.llm import archive, collocations, divergence, factors, fingerprints, jaccard, language, packing, quality, segments, urls
 from reelstats.session import Workspace
 from reelstats.sources.tables import read_table
 
@@ -107,3 +107,8 @@ def document_segmentations(spark: SparkSession, base_dir: str, model_path: str |
 def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much the sources of each language differ in their words, and which words set each apart."""
     return divergence.audit_sources(read_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's phrases whose words keep together far more often than by chance."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import archive, collocations, divergence, factors, fingerprints, jaccard, language, packing, quality, segments, urls
+from reelstats.llm import archive, collocations, divergence, factors, fingerprints, jaccard, language, packing, quality, segments, urls, wrappers
 from reelstats.session import Workspace
 from reelstats.sources.tables import read_table
 
@@ -112,3 +112,9 @@ def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each language's phrases whose words keep together far more often than by chance."""
     return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    found = wrappers.main_text(read_table(spark, base_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,12 +1,14 @@
-"""Join helpers shared by the operators."""
+"""Join and ranking helpers shared by the operators."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import Workspace
+
 
 def join_per_group(df: DataFrame, per_group: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach a table holding one row per data set.
@@ -50,3 +52,15 @@ def null_safe_join(
     if how in ("left_semi", "left_anti"):
         return out
     return out.drop(*[f"__j{i}" for i in range(len(group) + len(keys))])
+
+
+def rank_over_ranges(df: DataFrame, order: Sequence[Column], workspace: Workspace, name: str = "rank") -> DataFrame:
+    """1-based position in ``order`` without a single-task window over all
+    rows: rows are dealt into ranges of that order and written, then numbered
+    within their range after all earlier ranges."""
+    ranges = workspace.write(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__k"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return ranges.join(offsets, "__range").withColumn(name, F.col("__before") + within).drop("__before", "__range")

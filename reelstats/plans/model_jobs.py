@@ -12,7 +12,7 @@ from reelstats.operators.features import MODEL_KEYS
 from reelstats.operators.selection import candidate_effects, forward_select, score_candidates
 from reelstats.operators.sweep import best_penalty, offset_sweep_one_fit, penalty_grid, sweep_penalty
 from reelstats.operators.util import scalar
-from reelstats.plans.prepare import prepared
+from reelstats.plans.prepare import Prepared, prepared
 from reelstats.session import Workspace
 
 # Candidate order of the selection rounds (earlier wins near-ties).
@@ -61,8 +61,12 @@ def final_model(spark: SparkSession, base_dir: str, job: str) -> EffectModel:
 
 def final_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the validation rows once with the mean and the seven-term model."""
-    prep = prepared(spark, base_dir)
-    model = final_model(spark, base_dir, "final_holdout")
+    return validation_scores(prepared(spark, base_dir))
+
+
+def validation_scores(prep: Prepared) -> DataFrame:
+    """RMSE on validation rows of the mean and of the seven-term model fitted on development rows."""
+    model = fit_effects(prep.dev(), MODEL_KEYS, Workspace.create(prep.spark, "final_holdout"))
     looked = model.lookups(prep.validation())
     y = F.col("rating")
     return looked.agg(
@@ -74,7 +78,12 @@ def final_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def objective_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The target RMSE and the achieved one, with the margin (positive = beaten)."""
-    final = final_holdout(spark, base_dir)
+    return compare_with_target(prepared(spark, base_dir))
+
+
+def compare_with_target(prep: Prepared) -> DataFrame:
+    """(model, rmse, difference) of the target and of the final model."""
+    final = validation_scores(prep)
     target = F.lit(TARGET_RMSE)
     return final.select(
         rows_of(
@@ -167,14 +176,13 @@ def score_candidates_round(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, rmse double, difference double")
 
 
-def _selection(spark: SparkSession, base_dir: str, job: str):
-    prep = prepared(spark, base_dir)
-    return forward_select(prep.train(), prep.test(), SELECTION_CANDIDATES, Workspace.create(spark, job))
+def _selection(prep: Prepared, job: str):
+    return forward_select(prep.train(), prep.test(), SELECTION_CANDIDATES, Workspace.create(prep.spark, job))
 
 
 def forward_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted keys, one row per round (round 0 is the mean model)."""
-    _, rounds = _selection(spark, base_dir, "forward_selection")
+    _, rounds = _selection(prepared(spark, base_dir), "forward_selection")
     rows = [(0, None, rounds[0].incumbent if rounds else None)]
     for r in rounds:
         if r.chosen is not None:
@@ -184,14 +192,19 @@ def forward_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selection_round_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every candidate score of every round, with the incumbent and the choice."""
-    _, rounds = _selection(spark, base_dir, "selection_round_scores")
+    return selection_scores(prepared(spark, base_dir))
+
+
+def selection_scores(prep: Prepared) -> DataFrame:
+    """(round, candidate, rmse, difference, chosen) of a forward selection on the train and test rows."""
+    _, rounds = _selection(prep, "selection_round_scores")
     rows = []
     for r in rounds:
         rows.append((r.number, "incumbent", r.incumbent, 0.0, False))
         for c, s in r.scores.items():
             diff = None if s is None or r.incumbent is None else r.incumbent - s
             rows.append((r.number, c, s, diff, c == r.chosen))
-    return spark.createDataFrame(rows, "round int, candidate string, rmse double, difference double, chosen boolean")
+    return prep.spark.createDataFrame(rows, "round int, candidate string, rmse double, difference double, chosen boolean")
 
 
 def offset_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,9 +216,13 @@ def offset_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shrinkage_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE with effects shrunk to sum / (n + lambda), whole grid in one fit."""
-    prep = prepared(spark, base_dir)
-    ws = Workspace.create(spark, "shrinkage_sweep")
-    return sweep_penalty(spark, prep.train(), prep.test(), MODEL_KEYS, PENALTY_GRID, ws, mode="shrink")
+    return shrinkage_scores(prepared(spark, base_dir))
+
+
+def shrinkage_scores(prep: Prepared) -> DataFrame:
+    """(penalty, rmse) on test rows over the whole grid of penalties."""
+    ws = Workspace.create(prep.spark, "shrinkage_sweep")
+    return sweep_penalty(prep.spark, prep.train(), prep.test(), MODEL_KEYS, PENALTY_GRID, ws, mode="shrink")
 
 
 def best_shrinkage_penalty(spark: SparkSession, base_dir: str) -> DataFrame:

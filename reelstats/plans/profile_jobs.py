@@ -18,7 +18,7 @@ from reelstats.functions.time import days_since_epoch
 from reelstats.operators.features import FEATURE_COLUMNS, with_review_week
 from reelstats.operators.quantiles import exact_quantiles
 from reelstats.operators.ratings import usable_ratings
-from reelstats.operators.util import scalar
+from reelstats.operators.util import rank_over_ranges, scalar
 from reelstats.plans.prepare import prepared
 from reelstats.session import Workspace
 from reelstats.sources.tables import read_ratings
@@ -42,17 +42,9 @@ def rank_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
 
 
 def rank_by_count(df: DataFrame, count_col: str, tie: str, workspace: Workspace, name: str = "rank") -> DataFrame:
-    """Rank by ``count_col`` descending, then ``tie`` ascending, without a
-    single-task window over all rows: rows are dealt into ranges of that order
-    and written, then numbered within their range after all earlier ranges.
-    Ranges also cut between ties, so a count that most rows share is spread."""
-    order = [F.desc(count_col), F.asc(tie)]
-    ranges = workspace.write(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranges")
-    sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__k"))
-    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__range", F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__before"))
-    within = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
-    return ranges.join(offsets, "__range").withColumn(name, F.col("__before") + within).drop("__before", "__range")
+    """Rank by ``count_col`` descending, then ``tie`` ascending, so that ranges
+    also cut between ties and a count that most rows share is spread."""
+    return rank_over_ranges(df, [F.desc(count_col), F.asc(tie)], workspace, name)
 
 
 def whole_vs_half_stars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from reelstats.plans import feature_sql, ingest_sql, model_sql, profile_sql
 from reelstats.plans import ingest_jobs as ij
 from reelstats.plans import model_jobs as mj
 from reelstats.plans import profile_jobs as pj
+from reelstats.plans import recommend_jobs as rj
+from reelstats.plans import recommend_sql
 
 CASES = {
     "nested_model_scores": (mj.nested_model_scores, model_sql.NESTED_MODEL_SCORES_SQL),
@@ -69,6 +71,11 @@ PROFILES = {
     "genre_counts": pj.genre_counts,
     "genre_mentions": pj.genre_mentions,
 }
+CASES.update({
+    "similar_films": (rj.similar_films, recommend_sql.SIMILAR_FILMS_SQL),
+    "recommend_films": (rj.recommend_films, recommend_sql.RECOMMEND_FILMS_SQL),
+    "yearly_backtest": (rj.yearly_backtest, recommend_sql.YEARLY_BACKTEST_SQL),
+})
 CASES.update({name: (fn, profile_sql.ORACLE[name]) for name, fn in PROFILES.items()})
 
 

@@ -15,10 +15,12 @@ Large groups stay cheap without dropping a link:
 - documents with equal sets are one class, compared once;
 - similar sets share not one but many of their first shingles; the more, the
   closer their sizes are;
-- the classes sharing a first shingle are compared with one of them, the pivot,
-  and joined to its component; only pairs that are still in different
-  components are compared with each other, and of those only pairs whose size
-  and parity sketch allow the similarity (both are exact bounds).
+- classes sharing first shingles are a family.  In each round a class is compared
+  with one of a few centres of its family, the one that its size and parity
+  sketch (both exact bounds) make most likely, and joins that one's component;
+  other centres take their turn in the next round;
+- once few pairs are left in different components, each of them that the bounds
+  allow is compared, so no link is missed.
 
 Null, empty and blank texts have an empty set and link with nothing.  Repeated
 rows are copies of each other.
@@ -32,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.batches import bound_batches
@@ -49,8 +51,12 @@ FRAGMENT_BITS = 4
 #: Fragments counted first; they hold a quarter of the shingles that are not frequent.
 FIRST_FRAGMENTS = 2
 SKETCH_WORDS = 16
-#: Ids of documents to compare are sent to all executors up to this size, else joined by shuffle.
-BROADCAST_BYTES = 16 << 20
+#: Classes of a family that its others are compared with in a round.
+CENTRES = 8
+#: Rounds go on until the pairs left within families are no more than so many for each class, or a round leaves over half of them.
+PAIRS_LEFT = 4
+#: Tables of two numbers a row are sent to all executors up to so many rows (about 100 bytes each in memory), else joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 _LAST = np.uint64(1 << 63)
 
 
@@ -117,11 +123,17 @@ def _shared_first(n: Column, m: Column) -> Column:
     return _needed(n, m) - F.ceil(PERCENT * F.greatest(n, m) / F.lit(100.0) - 1e-9) + 1
 
 
+def _room(a: str, b: str) -> Column:
+    """How many more shingles than the sketches show may be in one set only, if the sets are to be similar."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return n + m - 2 * _needed(n, m) - apart
+
+
 def _may_link(a: str, b: str) -> Column:
     """Exact bounds: the sizes, and a lower bound of how many shingles only one set has."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (apart <= n + m - 2 * _needed(n, m))
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (_room(a, b) >= 0)
 
 
 def _class(own: np.ndarray) -> int | None:
@@ -170,9 +182,9 @@ def _first_shingles(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     return docs.select("text").mapInArrow(first, "class long, code long, task int")
 
 
-def _small(table: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """The written table, to be sent to all executors if its size on storage allows."""
-    return F.broadcast(table) if workspace.size_bytes(name) <= BROADCAST_BYTES else table
+def _small(table: DataFrame) -> DataFrame:
+    """The written table, to be sent to all executors if it is small enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _overlaps(
@@ -181,7 +193,7 @@ def _overlaps(
     """a, b, and over these fragments of the global order: their overlap, and the size of each one's part."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = workspace.write(members.join(classes, "class").select("class", "doc_id"), f"{name}-documents")
-    wanted = _small(wanted, workspace, f"{name}-documents")
+    wanted = _small(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +243,24 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequent: Br
     return open_pairs.join(rest, ["a", "b"]).where(total >= _needed(F.col("n"), F.col("m"))).select("a", "b")
 
 
+def _pairs_left(placed: DataFrame) -> int:
+    """Pairs of classes of one family that are in different components, about."""
+    sizes = placed.groupBy("pivot", "component").agg(F.count("*").cast("double").alias("k"))
+    pairs = sizes.groupBy("pivot").agg(((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2).alias("pairs"))
+    return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def _stars(placed: DataFrame, step: int) -> DataFrame:
+    """(a, b): each class with its likeliest centre in another component, and the centres with each other."""
+    turn = Window.partitionBy("pivot").orderBy(F.xxhash64("class", F.lit(step)))
+    centres = placed.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRES)
+    met = placed.alias("x").join(centres.alias("y"), "pivot").where(F.col("x.component") != F.col("y.component"))
+    met = met.where(_may_link("x", "y")).select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), _room("x", "y").alias("room"))
+    best = met.groupBy("a").agg(F.max(F.struct("room", "b")).alias("best")).select("a", "best.b")
+    among = met.select("a", "b").join(centres.select(F.col("class").alias("a")).distinct(), "a", "left_semi").where("a < b")
+    return best.union(among).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links.
 
@@ -248,21 +278,22 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     )
     first = _first_shingles(docs, frequent)
     shared = first.groupBy("code").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).where("pivot < other")
-    shared = _small(workspace.write(shared.select("code", "pivot"), "shared"), workspace, "shared")
+    shared = _small(workspace.write(shared.select("code", "pivot"), "shared"))
     groups = workspace.write(first.join(shared, "code").groupBy("pivot", "class", "task").agg(F.count("*").alias("c")).groupBy("pivot", "class").agg(F.max("c").alias("common")), "groups")
 
-    sized = groups.join(classes.drop("doc_id"), "class")
-    pivots = classes.select(F.col("class").alias("pivot"), "n", "sketch")
-    stars = sized.alias("x").join(pivots.alias("y"), "pivot").where("class <> pivot").where(_may_link("x", "y"))
-    # a star needs no completeness: what it leaves out is compared below
-    stars = stars.where(F.col("common") >= _shared_first(F.col("x.n"), F.col("y.n")))
-    stars = stars.select(F.col("class").alias("a"), F.col("pivot").alias("b"))
-    links = workspace.write(_similar(stars, classes, docs, frequent, workspace, "stars"), "star-links")
-
-    found = components(links, workspace, "star-components").withColumnsRenamed({"node": "class"})
-    placed = workspace.write(
-        sized.join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed"
-    )
+    sized = workspace.write(groups.join(classes.drop("doc_id"), "class"), "sized")
+    links, placed, step = None, sized.withColumn("component", F.col("class")), 0
+    most_left, left = PAIRS_LEFT * classes.count(), _pairs_left(placed)
+    before = 2 * left
+    while left > most_left and 2 * left <= before:
+        step += 1
+        stars = _stars(placed, step)
+        new = workspace.write(_similar(stars, classes, docs, frequent, workspace, f"stars-{step}"), f"star-links-{step}")
+        links = new if links is None else links.union(new)
+        found = components(links, workspace, f"components-{step}").withColumnsRenamed({"node": "class"})
+        placed = sized.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
+        placed = workspace.write(placed, f"placed-{step}")
+        before, left = left, _pairs_left(placed)
     split = placed.groupBy("pivot").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     open_groups = placed.join(split.select("pivot"), "pivot")
     # similar sets fall in the same or the next size band; the larger one looks into both
@@ -278,7 +309,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
         F.first(_shared_first(F.col("x.n"), F.col("y.n"))).alias("least"),
     )
     met = met.where("common >= least").select("a", "b")
-    links = links.union(workspace.write(_similar(met, classes, docs, frequent, workspace, "rest"), "rest-links"))
+    rest = workspace.write(_similar(met, classes, docs, frequent, workspace, "rest"), "rest-links")
+    links = rest if links is None else links.union(rest)
 
     found = components(links, workspace).withColumnsRenamed({"node": "class"})
     named = classes.select("class", "doc_id").join(found, "class")

@@ -3,8 +3,9 @@
 For each language a suffix automaton of labelled sample text knows every
 substring of it.  A text is parsed into phrases, each the longest match with
 the sample; the closer the text is to the language, the longer the phrases and
-the fewer of them.  The language that needs the fewest phrases for each
-character wins.
+the fewer of them.  A long sample gives longer matches whatever the language, so
+phrases count in proportion to the logarithm of its length (what it takes to
+point at a place in it).  The language that needs the least for a text wins.
 
 Texts are normalised: letters are lower-cased and everything between them is
 one space.  Accents and vowel signs count as letters.  Letters are spelled in
@@ -25,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -33,11 +34,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from reelstats.llm.batches import bound_batches
 
 UNDETERMINED = "und"
-#: Sample text of each language, at most; its automaton has up to twice as many states.
-SAMPLE_CHARACTERS = 40_000
-#: Documents that the sample is taken from, about so many, and characters of each.
-SAMPLE_DOCUMENTS = 100
-SAMPLE_EACH = 2_000
+#: Labelled documents of each language that are learned from, at most; their whole texts are used.
+SAMPLE_DOCUMENTS = 16
+#: Documents with more characters are learned from only where a language has too few others.
+LONG_DOCUMENT = 20_000
 BLOCK = 512
 _BATCH_BYTES = 1_000_000
 
@@ -58,12 +58,13 @@ _NOT_LETTERS = re.compile(f"[^{_letters()}]+")
 
 
 class Automaton(NamedTuple):
-    """Transitions of a suffix automaton: from state, byte, to state; state 0 is the start."""
+    """Transitions of a suffix automaton: from state, byte, to state; state 0 is the start.  ``length``: bytes of its text."""
 
     source: np.ndarray
     symbol: np.ndarray
     target: np.ndarray
     states: int
+    length: int
 
 
 class Model(NamedTuple):
@@ -103,28 +104,26 @@ def suffix_automaton(text: bytes) -> Automaton:
                 link[old] = link[new] = copy
         last = new
     moves = np.array([(s, c, t) for s, out in enumerate(step) for c, t in out.items()], np.int32).reshape(-1, 3)
-    return Automaton(moves[:, 0].copy(), moves[:, 1].astype(np.uint8), moves[:, 2].copy(), len(step))
+    return Automaton(moves[:, 0].copy(), moves[:, 1].astype(np.uint8), moves[:, 2].copy(), len(step), len(text))
 
 
-def fit(docs: DataFrame, learn_from: Column | None = None) -> Model:
+def fit(docs: DataFrame, learn_from: Column | None = None, most: int = SAMPLE_DOCUMENTS) -> Model:
     """Learn from a sample of the labelled rows (doc_id, text, lang) where ``learn_from`` holds.
 
-    Of each language about ``SAMPLE_DOCUMENTS`` documents are used, chosen by a
-    hash of their id, so what reaches the driver is bounded for each language.
+    Of each language up to ``most`` documents are used, chosen by a hash of
+    their id, so what reaches the driver is bounded for each language.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows = rows if learn_from is None else rows.where(learn_from)
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return Model({})
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    most = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, SAMPLE_DOCUMENTS / n) * (1 << 30)))])
-    picked = rows.where(draw < most[F.col("lang")]).select("lang", draw.alias("draw"), "doc_id", F.substring("text", 1, SAMPLE_EACH).alias("text"))
+    turn = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    sized = rows.select("lang", "doc_id", (F.length("text") > LONG_DOCUMENT).alias("long"))
+    picked = sized.withColumn("place", F.row_number().over(turn)).where(F.col("place") <= most)
+    picked = picked.groupBy("lang", "doc_id").agg(F.min("place").alias("place"))
+    texts = rows.join(F.broadcast(picked), ["lang", "doc_id"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     samples: dict[str, str] = {}
-    for r in sorted(picked.collect(), key=lambda r: (r["lang"], r["draw"], r["doc_id"], r["text"])):
+    for r in sorted(texts.collect(), key=lambda r: (r["lang"], r["place"])):
         samples[r["lang"]] = samples.get(r["lang"], "") + " " + normalise(r["text"])
-    samples = {k: v[:SAMPLE_CHARACTERS] for k, v in samples.items() if v.strip()}
-    return Model({k: suffix_automaton(v.encode()) for k, v in sorted(samples.items())})
+    return Model({k: suffix_automaton(v.encode()) for k, v in sorted(samples.items()) if v.strip()})
 
 
 def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton) -> np.ndarray:
@@ -155,7 +154,7 @@ def _phrases(blocks: np.ndarray, lengths: np.ndarray, automaton: Automaton) -> n
 def identify(model: Model, text: Column) -> Column:
     """The language of ``text`` and a score from 0 to 1, how far the runner-up is behind: a struct."""
     bound_batches()
-    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by SAMPLE_CHARACTERS for each language
+    shared = SparkSession.active().sparkContext.broadcast(model)  # a few documents of each language
 
     def run(column: pa.Array) -> pa.Array:
         model = shared.value
@@ -173,11 +172,13 @@ def identify(model: Model, text: Column) -> Column:
             rows, lengths, at = rows[order], lengths[order], (begins[rows] + nth * BLOCK)[order]
             letters = np.append(letters, np.zeros(BLOCK, np.uint8))
             blocks = np.ascontiguousarray(letters[at[None, :] + np.arange(BLOCK)[:, None]]) if len(at) else np.zeros((0, 0), np.uint8)
-            totals = np.stack([np.bincount(rows, _phrases(blocks, lengths, a), len(texts)) for a in model.languages.values()])
+            totals = np.stack([
+                np.bincount(rows, _phrases(blocks, lengths, a), len(texts)) * np.log(a.length + 1) for a in model.languages.values()
+            ])
             best = totals.argmin(axis=0)
             least = totals.min(axis=0)
             second = np.partition(totals, 1, axis=0)[1] if len(names) > 1 else np.full(len(texts), np.inf)
-            score = 1 - least / np.maximum(second, 1)
+            score = 1 - least / np.maximum(second, least)
             return [names[i] for i in best], score.tolist()
 
         n, at = len(column), 0

@@ -116,6 +116,17 @@ def test_language_of_held_out_text(spark, nothing):
     assert language.fit(nothing).languages == {}
 
 
+def test_language_with_a_single_labelled_document(spark):
+    """Made-up languages of the same letters: one labelled document of one, sixty of the other."""
+    rng = np.random.default_rng(4)
+    words = {lang: ["".join(rng.choice(list("abdeiklmnorstu"), rng.integers(2, 8))) for _ in range(150)] for lang in ("few", "many")}
+    rows = [(i, " ".join(rng.choice(words[lang], 120)), lang) for i, lang in enumerate(["few"] * 41 + ["many"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, (F.col("doc_id") == 0) | (F.col("doc_id") > 80))
+    found = docs.where("doc_id BETWEEN 1 AND 80").select("lang", language.identify(model, F.col("text")).lang_pred.alias("found"))
+    assert found.where("lang <> found").count() == 0
+
+
 def test_language_by_letters_of_any_script(spark):
     """Made-up languages with equal word lengths: one of 300 letters, two of other letters, two that differ in vowel signs."""
     rng = np.random.default_rng(2)

@@ -90,9 +90,9 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every document's best piece segmentation and how close the next best ones come.
+    """Every document's encoding in pieces, the score of its likeliest segmentation, and how close the next ones come.
 
-    ``round_trip`` says whether the pieces decode to the text.
+    ``round_trip`` says whether the encoding decodes to the text.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

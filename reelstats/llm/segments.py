@@ -1,7 +1,9 @@
-"""N-best segmentation into the pieces of a SentencePiece model, and decoding.
+"""Encoding with a SentencePiece model, the n best segmentations, and decoding.
 
-Pieces and their scores come from the model file; a segmentation's score is the
-sum of its pieces' scores.  Over a word's lattice of pieces a forward Viterbi
+A text's encoding (``ids``) is the one that the model was made for; a model of
+merges gets there by merging pieces, whatever their scores add up to.  Beside it
+stand the segmentations with the best sums of piece scores, ``likeliest`` and
+``others``, for training on varied cuts of a text.  Over a word's lattice of pieces a forward Viterbi
 pass gives the best score of reaching each place.  Searching backward from the
 end, that score is the exact cost of what is left, so A* finishes the best
 segmentation first, then the next, without detours.
@@ -43,7 +45,8 @@ N_BEST = 3
 _CHANGE = StructType([StructField("word", IntegerType()), StructField("ids", ArrayType(IntegerType()))])
 _OTHER = StructType([StructField("score", DoubleType()), StructField("changes", ArrayType(_CHANGE))])
 RESULT = StructType([
-    StructField("ids", BinaryType()), StructField("n_pieces", LongType()), StructField("score", DoubleType()),
+    StructField("ids", BinaryType()), StructField("n_pieces", LongType()),
+    StructField("likeliest", BinaryType()), StructField("score", DoubleType()),
     StructField("others", ArrayType(_OTHER)),
 ])
 
@@ -52,7 +55,7 @@ class Lattice:
     """The pieces of a model and the search over them."""
 
     def __init__(self, path: str):
-        model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=path)
         ids = range(model.piece_size())
         self.pieces = {
             model.id_to_piece(i): (i, model.get_score(i))
@@ -73,6 +76,10 @@ class Lattice:
         for b, i in enumerate(self.bytes):
             self.text[i] = bytes([b])
 
+    def encode(self, word: str) -> list[int]:
+        """The model's own encoding; it puts the first space there itself."""
+        return self.model.encode(word[1:].replace(SPACE, " ")) if word != SPACE else [self.pieces[SPACE][0]]
+
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best (score, ids) of a word, best first; ties in a fixed order."""
         size = len(word)
@@ -120,8 +127,8 @@ class Segmenter:
 
     def __init__(self, path: str, n: int):
         self.lattice, self.n = Lattice(path), n
-        # first id in the pool, number of ids, score, and what each alternative loses
-        self.words = WordTable(REMEMBERED_WORDS, 2 + n, np.float64)
+        # first id in the pool and number of ids, of the encoding and of the best score; that score; what each alternative loses
+        self.words = WordTable(REMEMBERED_WORDS, 4 + n, np.float64)
         self.pool = np.empty(0, np.uint32)
 
     def run(self, column: pa.Array) -> list[dict]:
@@ -149,32 +156,36 @@ class Segmenter:
         def word(i: int) -> str:
             return raw[starts[i] : ends[i]].decode().replace(" ", SPACE)
 
-        rows, ids, size = np.full((len(new_keys), 2 + self.n), np.inf), [], len(self.pool)
+        rows, ids, size = np.full((len(new_keys), 4 + self.n), np.inf), [], len(self.pool)
         for k, i in enumerate(new[where].tolist()):
             found = self.lattice.n_best(word(i), self.n)
-            rows[k, :3] = size, len(found[0][1]), found[0][0]
-            rows[k, 3 : 2 + len(found)] = [found[0][0] - score for score, _ in found[1:]]
-            ids += found[0][1]
-            size += len(found[0][1])
+            encoded, likeliest = self.lattice.encode(word(i)), found[0][1]
+            rows[k, :5] = size, len(encoded), size + len(encoded), len(likeliest), found[0][0]
+            rows[k, 5 : 4 + len(found)] = [found[0][0] - score for score, _ in found[1:]]
+            ids += encoded + likeliest
+            size += len(encoded) + len(likeliest)
         values[new] = rows[back]
         pool = np.concatenate((self.pool, np.array(ids, np.uint32)))
         if not self.words.full:
             self.words.add(new_keys, rows)
             self.pool = pool
 
-        sizes = values[:, 1].astype(np.int64)
-        into = np.concatenate(([0], np.cumsum(sizes)))
-        joined = pool[np.repeat(values[:, 0].astype(np.int64) - into[:-1], sizes) + np.arange(into[-1])].astype("<u4").tobytes()
+        def joined(at: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+            into = np.concatenate(([0], np.cumsum(sizes)))
+            return pool[np.repeat(at - into[:-1], sizes) + np.arange(into[-1])].astype("<u4").tobytes(), into
+
+        (encoded, into), (likeliest, into_likeliest) = (joined(*values[:, k : k + 2].astype(np.int64).T) for k in (0, 2))
         out = []
         bounds = np.searchsorted(starts, offsets)
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             if offsets[row + 1] - offsets[row] == 1:  # only the space put before it
-                out.append({"ids": b"", "n_pieces": 0, "score": 0.0, "others": []})
+                out.append({"ids": b"", "n_pieces": 0, "likeliest": b"", "score": 0.0, "others": []})
                 continue
-            score = float(values[a:b, 2].sum())
+            score = float(values[a:b, 4].sum())
             out.append({
-                "ids": joined[4 * into[a] : 4 * into[b]], "n_pieces": int(into[b] - into[a]), "score": score,
-                "others": self._others(values[a:b, 3:], score, lambda i, a=a: word(a + i)),
+                "ids": encoded[4 * into[a] : 4 * into[b]], "n_pieces": int(into[b] - into[a]),
+                "likeliest": likeliest[4 * into_likeliest[a] : 4 * into_likeliest[b]], "score": score,
+                "others": self._others(values[a:b, 5:], score, lambda i, a=a: word(a + i)),
             })
         return out
 
@@ -198,13 +209,14 @@ def _segmenter(path: str, n: int) -> Segmenter:
 
 
 def n_best(path: str, n: int = N_BEST) -> Callable[[Column | str], Column]:
-    """A function of a text column: its best segmentation and up to ``n`` - 1 others, as ``RESULT``.
+    """A function of a text column: its encoding and up to ``n`` segmentations by score, as ``RESULT``.
 
-    ``ids`` are little-endian unsigned 32-bit; the others name the words (from 0)
-    that they cut differently, with those words' ids.
+    ``ids`` is the encoding, ``likeliest`` the segmentation with the best
+    ``score``; both are little-endian unsigned 32-bit numbers.  The others name
+    the words (from 0) that they cut differently from it, with those words' ids.
     """
     kind = pa.struct([
-        ("ids", pa.binary()), ("n_pieces", pa.int64()), ("score", pa.float64()),
+        ("ids", pa.binary()), ("n_pieces", pa.int64()), ("likeliest", pa.binary()), ("score", pa.float64()),
         ("others", pa.list_(pa.struct([
             ("score", pa.float64()), ("changes", pa.list_(pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))]))),
         ]))),

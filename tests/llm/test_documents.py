@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelstats.llm import edits, factors, fingerprints, jaccard, language, packing, quality, segments
@@ -167,10 +168,12 @@ def test_recovered_paragraphs_are_the_difference():
 
 
 def test_segmentations_decode_and_rank(documents, rows):
+    model = SentencePieceProcessor(model_file=PIECES)
     best = documents.select("doc_id", segments.n_best(PIECES)("text").alias("best"))
     found = {r.doc_id: r for r in best.select("doc_id", "best", segments.decoder(PIECES)("best.ids").alias("back")).collect()}
     for i, text in rows:
         assert found[i].back == (text or "")
+        assert np.frombuffer(found[i].best.ids, "<u4").tolist() == model.encode(text or "") and found[i].best.n_pieces == len(found[i].best.ids) // 4
         scores = [found[i].best.score, *[o.score for o in found[i].best.others]]
         assert scores == sorted(scores, reverse=True)
     lattice = segments.Lattice(PIECES)

@@ -33,11 +33,16 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of a document that is there repeatedly."""
     workspace = Workspace.create(spark, "near-duplicates")
-    groups = jaccard.near_duplicates(docs, workspace)
-    others = workspace.write(groups.where("component_id <> doc_id").select("doc_id"), "others")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    groups = workspace.write(jaccard.near_duplicates(docs, workspace), "groups")
+    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = workspace.write(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

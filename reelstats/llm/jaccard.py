@@ -278,7 +278,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     )
     first = _first_shingles(docs, frequent)
     shared = first.groupBy("code").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).where("pivot < other")
-    shared = _small(workspace.write(shared.select("code", "pivot"), "shared"))
+    shared = workspace.write(shared.select("code", "pivot"), "shared")  # grows with the documents
     groups = workspace.write(first.join(shared, "code").groupBy("pivot", "class", "task").agg(F.count("*").alias("c")).groupBy("pivot", "class").agg(F.max("c").alias("common")), "groups")
 
     sized = workspace.write(groups.join(classes.drop("doc_id"), "class"), "sized")
@@ -307,9 +307,18 @@ def near_duplicates(docs: DataFrame, workspace: Workspace | None = None) -> Data
     met = met.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")).agg(
         F.sum(F.least("x.common", "y.common")).alias("common"),
         F.first(_shared_first(F.col("x.n"), F.col("y.n"))).alias("least"),
+        F.first("x.component").alias("c"), F.first("y.component").alias("d"), F.first(_room("x", "y")).alias("room"),
     )
-    met = met.where("common >= least").select("a", "b")
-    rest = workspace.write(_similar(met, classes, docs, frequent, workspace, "rest"), "rest-links")
+    met = workspace.write(met.where("common >= least").select("a", "b", "c", "d", "room"), "met")
+    # one pair of two components often suffices: the likeliest goes first, the others only if they are still apart
+    likeliest = met.groupBy(F.least("c", "d").alias("c"), F.greatest("c", "d").alias("d")).agg(F.max(F.struct("room", "a", "b")).alias("pair"))
+    new = workspace.write(_similar(likeliest.select("pair.a", "pair.b"), classes, docs, frequent, workspace, "likeliest"), "likeliest-links")
+    joined = components(new.select("a", "b").join(met, ["a", "b"]).select(F.col("c").alias("a"), F.col("d").alias("b")), workspace, "joined")
+    for end in ("c", "d"):
+        own = joined.select(F.col("node").alias(end), F.col("component").alias("now"))
+        met = met.join(own, end, "left").withColumn(end, F.coalesce("now", end)).drop("now")
+    rest = met.where("c <> d").select("a", "b").join(likeliest.select("pair.a", "pair.b"), ["a", "b"], "left_anti")
+    rest = new.union(workspace.write(_similar(rest, classes, docs, frequent, workspace, "rest"), "rest-links"))
     links = rest if links is None else links.union(rest)
 
     found = components(links, workspace).withColumnsRenamed({"node": "class"})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.bins import bin_centre, bin_index
 from reelstats.functions.text import repair_utf8, split_fields, title_name, title_year, trim_unicode
 from reelstats.functions.time import nearest_sunday, utc_day
+from reelstats.operators.features import genre_vocabulary, multi_hot_genres
 
 
 def test_title_and_year(spark):
@@ -106,3 +107,14 @@ def test_histogram_bins(spark):
     df = spark.createDataFrame([(x,) for x in [3.1, 3.15, 3.25, 3.26, 3.35]], "x double")
     rows = df.groupBy(bin_centre(bin_index(F.col("x"), 0.1), 0.1).alias("c")).count().orderBy("c").collect()
     assert [(r["c"], r["count"]) for r in rows] == [(3.1, 2), (3.2, 1), (3.3, 2)]
+
+
+def test_multi_hot_genres_flags_every_genre(spark):
+    """Made-up films: no genres, an empty one, one named twice, and one whose name begins like another's."""
+    rows = [(1, "Comedy|Drama"), (2, None), (3, ""), (4, "Dramatic|Comedy|Comedy")]
+    films = spark.createDataFrame(rows, "movie_id long, genres string")
+    names = genre_vocabulary(films)
+    assert names == ["", "Comedy", "Drama", "Dramatic"]
+    flags = multi_hot_genres(films, names)
+    assert flags.columns == ["movie_id", "(empty)", "Comedy", "Drama", "Dramatic"]
+    assert sorted(map(tuple, flags.collect())) == [(1, 0, 1, 1, 0), (2, 0, 0, 0, 0), (3, 1, 0, 0, 0), (4, 0, 1, 0, 1)]

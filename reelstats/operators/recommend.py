@@ -47,31 +47,59 @@ def rank_films(films: DataFrame, model: EffectModel, workspace: Workspace) -> Da
     return workspace.write(placed.drop("__band", "__last", "__next", "__score"), "films")
 
 
-def recommend(features: DataFrame, model: EffectModel, workspace: Workspace, most: int = 10) -> DataFrame:
+def rated_places(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """user_id, user_freq, rated: the places in ``films`` of the films each user rated."""
+    return ratings.join(films.select("movie_id", "place"), "movie_id").groupBy("user_id").agg(
+        F.first("user_freq").alias("user_freq"), F.sort_array(F.collect_set("place")).alias("rated")  # no more than there are films
+    )
+
+
+def open_places(users: DataFrame, films: DataFrame, most: int) -> DataFrame:
+    """``users`` with a row for each ``place`` not in ``rated``, up to the reach of the ``most``-th such place."""
+    # a rated place comes before the last wanted one if fewer than ``most`` open places are before it
+    passed = F.expr(f"size(filter(rated, (place, i) -> place - 1 - i < {int(most)}))")
+    count = films.agg(F.count("*").alias("films"))
+    wanted = users.withColumn("place", F.least(passed + F.lit(most), scalar(count, "films")))
+    wanted = wanted.join(films.select("place", "reach"), "place")
+    places = F.array_except(F.sequence(F.lit(1).cast("long"), "reach"), "rated")
+    return wanted.withColumn("place", F.explode(places)).drop("reach", "rated")
+
+
+def recommend(
+    features: DataFrame,
+    model: EffectModel,
+    workspace: Workspace,
+    most: int = 10,
+    last_year: DataFrame | None = None,
+    users: DataFrame | None = None,
+) -> DataFrame:
     """user_id, rank, movie_id, title, prediction: each user's ``most`` best films among those they never rated.
 
-    ``features`` are all usable ratings with their features; films rated by
-    anyone are candidates, seen as of the last review year.  Order: prediction
-    rounded to ``DECIMALS``, then movie_id.
+    ``features`` are the known ratings with their features; films rated by
+    anyone are candidates, seen as of ``last_year`` (one row with ``year``; by
+    default the last review year of ``features``).  With ``users`` only these
+    get a list.  Order: prediction rounded to ``DECIMALS``, then movie_id.
     """
     about = ["title", "genres", "item_year", "item_freq"]
     films = features.groupBy("movie_id").agg(*[F.first(c).alias(c) for c in about])
-    last_year = features.agg(F.max("review_year").alias("year"))
+    if last_year is None:
+        last_year = features.agg(F.max("review_year").alias("year"))
     films = films.withColumn("item_age", scalar(last_year, "year") - F.col("item_year"))
     films = rank_films(films, model, workspace)
 
-    rated = features.join(films.select("movie_id", "place"), "movie_id").groupBy("user_id").agg(
-        F.first("user_freq").alias("user_freq"), F.sort_array(F.collect_set("place")).alias("rated")  # no more than there are films
-    )
-    # a rated place comes before the last wanted one if fewer than ``most`` open places are before it
-    passed = F.expr(f"size(filter(rated, (place, i) -> place - 1 - i < {int(most)}))")
-    count = films.agg(F.count("*").alias("films"))
-    wanted = rated.withColumn("place", F.least(passed + F.lit(most), scalar(count, "films")))
-    wanted = wanted.join(films.select("place", "reach"), "place")
-    places = F.array_except(F.sequence(F.lit(1).cast("long"), "reach"), "rated")
-    opened = _with_terms(wanted, model, of_user=True).withColumn("place", F.explode(places)).drop("reach", "rated")
+    ratings = features if users is None else features.join(users, "user_id", "left_semi")
+    opened = open_places(_with_terms(rated_places(ratings, films), model, of_user=True), films, most)
     found = opened.join(films.drop("reach"), "place").withColumn("mu", scalar(model.mu, "mu"))
     found = found.withColumn("prediction", model.baseline())
     order = Window.partitionBy("user_id").orderBy(F.round("prediction", DECIMALS).desc(), "movie_id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return found.select("user_id", "rank", "movie_id", "title", "prediction")
+
+
+def most_rated(features: DataFrame, users: DataFrame, workspace: Workspace, most: int = 10) -> DataFrame:
+    """user_id, movie_id: for each of ``users`` the ``most`` most rated films among those they never rated."""
+    counts = features.groupBy("movie_id").agg(F.count("*").alias("n"))
+    films = rank_over_ranges(counts, [F.desc("n"), F.asc("movie_id")], workspace, "place")
+    films = workspace.write(films.withColumn("reach", F.col("place")), "most-rated")
+    opened = open_places(rated_places(features.join(users, "user_id", "left_semi"), films), films, most)
+    return opened.join(films, "place").select("user_id", "movie_id")

@@ -75,6 +75,8 @@ CASES.update({
     "similar_films": (rj.similar_films, recommend_sql.SIMILAR_FILMS_SQL),
     "recommend_films": (rj.recommend_films, recommend_sql.RECOMMEND_FILMS_SQL),
     "yearly_backtest": (rj.yearly_backtest, recommend_sql.YEARLY_BACKTEST_SQL),
+    "user_genre_tastes": (rj.user_genre_tastes, recommend_sql.USER_GENRE_TASTES_SQL),
+    "recommendation_quality": (rj.recommendation_quality, recommend_sql.RECOMMENDATION_QUALITY_SQL),
 })
 CASES.update({name: (fn, profile_sql.ORACLE[name]) for name, fn in PROFILES.items()})
 

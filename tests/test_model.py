@@ -187,6 +187,20 @@ def test_forward_selection_matches_brute_force(spark):
     assert model.keys == chosen
 
 
+def test_forward_selection_joins_no_accepted_effect_again(spark, monkeypatch):
+    joined = []
+    lookups = EffectModel.lookups
+
+    def recorded(self, df, stages=None, start=0):
+        joined.append(len(self.keys) - start)
+        return lookups(self, df, stages, start)
+
+    monkeypatch.setattr(EffectModel, "lookups", recorded)
+    _, _, train, test = _toy(spark)
+    model, _ = forward_select(train, test, ["movie_id", "user_id", "grp"], Workspace.create(spark, "t-running"))
+    assert len(model.keys) > 1 and max(joined) == 1
+
+
 def test_pick_tolerance():
     assert pick(1.0, {"a": 0.5, "b": 0.5 - 5e-10}) == "a"
     assert pick(1.0, {"a": 1.0 - 5e-10}) is None

@@ -6,7 +6,7 @@ import numpy as np
 from given_tables import data_dir
 from pyspark.sql import functions as F
 
-from reelstats.operators import similarity, taste
+from reelstats.operators import genre_taste, list_quality, similarity, taste
 from reelstats.operators.backtest import yearly_backtest
 from reelstats.plans import model_jobs, recommend_jobs
 from reelstats.plans.prepare import prepared
@@ -68,3 +68,23 @@ def test_taste_vectors_find_structure_that_effects_miss(spark):
     train, test = table.where("(user_id + 2 * movie_id) % 5 > 0"), table.where("(user_id + 2 * movie_id) % 5 = 0")
     found = taste.fit_taste(train, Workspace.create(spark, "test"), penalty=0.05).predict(test)
     assert found.agg(F.max(F.abs(F.col("prediction") - F.col("rating")))).first()[0] < 0.7
+
+
+def test_a_rating_counts_once_for_each_genre_of_its_film(spark):
+    rows = [
+        (1, "Drama| drama |Comedy", 4.0, 3.0), (1, "\u00a0COMEDY", 2.0, 3.0), (1, "||", 5.0, 1.0),
+        (2, None, 5.0, 1.0), (2, "(no genres listed)", 5.0, 1.0), (3, "", 5.0, 1.0),
+    ]
+    found = genre_taste.user_genre_tastes(spark.createDataFrame(rows, "user_id long, genres string, rating double, prediction double"))
+    assert sorted(map(tuple, found.collect())) == [(1, "comedy", 2, 0.0), (1, "drama", 1, 1.0)]
+
+
+def test_list_quality_counts_hits_among_open_targets(spark):
+    pair, rated = "user_id long, movie_id long", "user_id long, movie_id long, rating double"
+    known = spark.createDataFrame([(1, 10, 3.0), (2, 11, 3.0), (2, 12, 3.0)], rated)
+    # film 10 is known to user 1, film 99 to nobody; film 11 is rated twice
+    held = spark.createDataFrame([(1, 10, 5.0), (1, 99, 5.0), (1, 11, 4.0), (1, 11, 1.0), (2, 10, 2.0)], rated)
+    targets = list_quality.open_targets(known, held)
+    lists = {"good": spark.createDataFrame([(1, 11), (1, 12), (2, 10)], pair), "none": spark.createDataFrame([], pair)}
+    found = {r["method"]: tuple(r)[1:] for r in list_quality.list_quality(lists, targets).collect()}
+    assert found == {"good": (2, 2, 2, 7 / 3, 3), "none": (2, 2, 0, None, 0)}

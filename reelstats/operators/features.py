@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_name, title_year
 from reelstats.functions.time import nearest_sunday
+from reelstats.operators.util import spread_join
 
 FEATURE_COLUMNS = [
     "rating_id",
@@ -61,28 +62,26 @@ def with_frequency(ratings: DataFrame, key: str, name: str, group: Sequence[str]
 
     Aggregate-then-join rather than a window: a window would send every row of
     a hot key (one film holds a tenth of the table) to a single task, while
-    the aggregate is combined map-side and the join back is either broadcast
-    (small count table, decided by Spark's size check) or split by AQE's skew
-    join handling.
+    the aggregate is combined map-side and the join back splits such a key.
     """
-    counts = entity_counts(ratings, key, name, group)
-    return ratings.join(counts, [*group, key], "left")
+    return spread_join(ratings, entity_counts(ratings, key, name, group), [*group, key], name, "rating_id")
 
 
 def enrich(ratings: DataFrame, movies: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Build the denormalised feature table of ``ratings`` (already cleaned).
 
-    Titles are parsed once per film before the join, not once per rating.
+    Titles are parsed, and a film's frequency counted, once per film before the
+    join, not once per rating.  ``ratings`` is read for the counts too, so pass a written table.
     """
-    items = parse_titles(movies, group).join(
-        movies.select(*group, "movie_id", "genres"), [*group, "movie_id"], "left"
-    )
     base = ratings.select(*group, "rating_id", "user_id", "movie_id", "rating", "rated_at")
-    joined = base.join(items, [*group, "movie_id"], "left").withColumnRenamed("name", "title")
+    items = movies.select(
+        *group, "movie_id", title_name(F.col("title")).alias("title"), title_year(F.col("title")).alias("item_year"), "genres"
+    )
+    films = entity_counts(base, "movie_id", "item_freq", group).join(items, [*group, "movie_id"], "left")
+    joined = spread_join(base, films, [*group, "movie_id"], "item_freq", "rating_id")
     timed = with_review_week(joined).withColumn("item_age", F.col("review_year") - F.col("item_year"))
-    with_users = with_frequency(timed, "user_id", "user_freq", group)
-    with_items = with_frequency(with_users, "movie_id", "item_freq", group)
-    return with_items.select(*group, *FEATURE_COLUMNS)
+    users = entity_counts(base, "user_id", "user_freq", group)
+    return timed.join(users, [*group, "user_id"], "left").select(*group, *FEATURE_COLUMNS)
 
 
 def explode_genres(movies: DataFrame) -> DataFrame:

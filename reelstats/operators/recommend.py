@@ -103,3 +103,14 @@ def most_rated(features: DataFrame, users: DataFrame, workspace: Workspace, most
     films = workspace.write(films.withColumn("reach", F.col("place")), "most-rated")
     opened = open_places(rated_places(features.join(users, "user_id", "left_semi"), films), films, most)
     return opened.join(films, "place").select("user_id", "movie_id")
+
+
+def list_changes(old: DataFrame, new: DataFrame, titles: DataFrame) -> DataFrame:
+    """user_id, movie_id, title, old_rank, new_rank: films whose rank in a user's list differs between two states.
+
+    A rank is null where the film isn't in that list.  ``titles`` has movie_id and name; a film without one has no title.
+    """
+    ranks = [lists.select("user_id", "movie_id", F.col("rank").alias(name)) for lists, name in ((old, "old_rank"), (new, "new_rank"))]
+    changed = ranks[0].join(ranks[1], ["user_id", "movie_id"], "full").where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+    named = changed.join(titles.select("movie_id", F.col("name").alias("title")), "movie_id", "left")
+    return named.select("user_id", "movie_id", "title", "old_rank", "new_rank")

@@ -54,6 +54,23 @@ def null_safe_join(
     return out.drop(*[f"__j{i}" for i in range(len(group) + len(keys))])
 
 
+def spread_join(df: DataFrame, per_key: DataFrame, keys: Sequence[str], count: str, spread_by: str, most: int = 100) -> DataFrame:
+    """Left join to a table with one row per value of ``keys``, whose ``count`` is the value's number of rows in ``df``.
+
+    A value with more than one in ``most`` of all rows is joined in several
+    parts, told apart by a hash of ``spread_by``, so a shuffle deals its rows to
+    several tasks.  There are fewer than ``most`` such values.
+    """
+    key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+    total = per_key.agg(F.sum(count).alias("total"))
+    parts = F.ceil(F.col(count) * F.lit(most) / scalar(total, "total")).alias("parts")
+    frequent = per_key.select(key.alias("key"), parts).where("parts > 1 AND key IS NOT NULL")
+    frequent = frequent.agg(F.map_from_entries(F.collect_list(F.struct("key", "parts"))).alias("frequent"))
+    parts = F.coalesce(F.try_element_at(scalar(frequent, "frequent"), key), F.lit(1))
+    one_each = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return df.withColumn("__part", F.pmod(F.xxhash64(spread_by), parts)).join(one_each, [*keys, "__part"], "left").drop("__part")
+
+
 def rank_over_ranges(df: DataFrame, order: Sequence[Column], workspace: Workspace, name: str = "rank") -> DataFrame:
     """1-based position in ``order`` without a single-task window over all
     rows: rows are dealt into ranges of that order and written, then numbered

@@ -106,7 +106,11 @@ def upsert_movie_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge delivered ratings and catalogue lines, then rebuild the feature table."""
-    ws = Workspace.create(spark, "nightly_refresh")
+    return refreshed_features(spark, base_dir, Workspace.create(spark, "nightly_refresh"))
+
+
+def refreshed_features(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
+    """The rebuilt feature table; ``ws`` then also has the merged ``ratings`` and ``movies``."""
     ratings = merged_history(spark, base_dir, ws)
     films = updated_catalogue(spark, base_dir, ws)
     return ws.write(enrich(ratings.select(*RATING_COLUMNS), films), "features")
@@ -172,7 +176,7 @@ def archive_to_final_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.min_by(F.struct("title", "genres"), F.col("line_no")).alias("f"))
         .select("path", "movie_id", "f.title", "f.genres")
     )
-    features = ws.write(enrich(ratings, films, group), "features")
+    features = ws.write(enrich(ws.write(ratings, "ratings"), films, group), "features")
     labelled = holdout_split(
         features, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_KEYS, "dev", "validation", uncovered="return", group=group
     )

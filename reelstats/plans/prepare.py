@@ -55,7 +55,7 @@ class Prepared:
     def features(self) -> DataFrame:
         """Enriched usable ratings (the thirteen feature columns), written once."""
         if "features" not in self._tables:
-            df = enrich(self.usable(), read_movies(self.spark, self.base_dir))
+            df = enrich(self.ws.write(self.usable(), "usable"), read_movies(self.spark, self.base_dir))
             self._tables["features"] = self.ws.write(df, "features")
         return self._tables["features"]
 

@@ -1,10 +1,10 @@
 """Zip exports: unpack the members of every archive into a line table once.
 
 Spark has no zip codec and a zip is not splittable, so each archive is
-unpacked by one Python task (``mapInPandas``) that streams its members line by
-line and emits bounded Arrow batches.  The archives are first spread over as
-many tasks as there are archives, exactly one per task.  All
-parsing after that is done by Spark expressions over the written line table.
+unpacked by one Python task (``mapInArrow``) that streams its members in blocks
+of whole lines.  The archives are first spread over as many tasks as there are
+archives, exactly one per task.  Spark expressions split the blocks into
+numbered lines and do all parsing after that.
 """
 
 from __future__ import annotations
@@ -12,45 +12,52 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import IO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
-LINE_SCHEMA = "path string, member string, line_no long, line string"
-_BATCH_LINES = 50_000
+BLOCK_BYTES = 4 * 1024 * 1024  # text that a task hands to Spark at once
 BROADCAST_PATHS_LIMIT = 1_000_000  # archive paths broadcast when numbering them
 
 
-def _unpack(members: Sequence[str]):
+def _blocks(file: IO[bytes], size: int) -> Iterator[bytes]:
+    """The file in pieces of whole lines, about ``size`` bytes each, without a piece's last line feed."""
+    rest = b""
+    while piece := file.read(size):
+        lines, end, rest = (rest + piece).rpartition(b"\n")
+        if end:
+            yield lines
+    if rest:
+        yield rest
+
+
+def _unpack(members: Sequence[str], size: int):
     wanted = set(members)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
                     for member in zf.namelist():
                         if member not in wanted:
                             continue
-                        rows: list[tuple] = []
-                        # Streamed: iterating a binary member yields pieces ending
-                        # at line feeds, and no empty piece after a final one.
-                        with zf.open(member) as fh:
-                            for no, raw in enumerate(fh, start=1):
-                                text = raw[:-1] if raw.endswith(b"\n") else raw
-                                rows.append((path, member, no, text.decode("utf-8", errors="replace")))
-                                if len(rows) >= _BATCH_LINES:
-                                    yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
-                                    rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+                        first = 1
+                        with zf.open(member) as file:
+                            for block in _blocks(file, size):
+                                text = block.decode("utf-8", errors="replace")
+                                yield pa.RecordBatch.from_pydict({"path": [path.as_py()], "member": [member], "first": [first], "block": [text]})
+                                first += block.count(b"\n") + 1
 
     return run
 
 
-def unpack_archives(archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER)) -> DataFrame:
+def unpack_archives(
+    archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """(path, member, line_no, line) for the wanted members of every archive."""
     paths = archives.select("path")
     count = max(1, paths.count())
@@ -61,4 +68,6 @@ def unpack_archives(archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBE
         numbered = F.broadcast(numbered)
     zips = archives.select("path", "content").join(numbered, "path")
     spread = zips.repartitionById(count, F.col("__task").cast("int")).drop("__task")
-    return spread.mapInPandas(_unpack(list(members)), LINE_SCHEMA)
+    blocks = spread.mapInArrow(_unpack(list(members), block_bytes), "path string, member string, first long, block string")
+    lines = blocks.select("path", "member", "first", F.posexplode(F.split("block", "\n", -1)).alias("pos", "line"))
+    return lines.select("path", "member", (F.col("first") + F.col("pos")).alias("line_no"), "line")

@@ -75,6 +75,7 @@ CASES.update({
     "similar_films": (rj.similar_films, recommend_sql.SIMILAR_FILMS_SQL),
     "recommend_films": (rj.recommend_films, recommend_sql.RECOMMEND_FILMS_SQL),
     "yearly_backtest": (rj.yearly_backtest, recommend_sql.YEARLY_BACKTEST_SQL),
+    "neighbourhood_predictions": (rj.neighbourhood_predictions, recommend_sql.NEIGHBOURHOOD_PREDICTIONS_SQL),
     "user_genre_tastes": (rj.user_genre_tastes, recommend_sql.USER_GENRE_TASTES_SQL),
     "recommendation_quality": (rj.recommendation_quality, recommend_sql.RECOMMENDATION_QUALITY_SQL),
 })

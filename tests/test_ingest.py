@@ -4,13 +4,18 @@ plain-Python brute force on rows the tests build (all made up for the tests)."""
 from __future__ import annotations
 
 import io
+import random
 import re
 import zipfile
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators.catalogue import upsert_catalogue
 from reelstats.operators.merge import absent_from, merge_ratings
+from reelstats.plans.ingest_jobs import archive_to_final_rmse
+from reelstats.plans.model_sql import FINAL_HOLDOUT_SQL
 from reelstats.sources.archives import unpack_archives
 from reelstats.sources.movie_lines import classify_movie_lines
 from reelstats.sources.rating_lines import classify_rating_lines, valid_rating_lines
@@ -196,6 +201,43 @@ def test_archive_unpack_round_trip(spark):
     assert sum(1 for k in lines if k[0] == "landing/b.zip") == 1
 
 
+def test_blocks_of_any_size_give_the_same_lines(spark):
+    # Made-up members: empty lines, a broken byte, letters of several bytes, a line longer than a block, no last line feed.
+    members = [b"", b"\n", b"a\n\n\nb", "é\nÇa va\n".encode(), b"x\xe9\ny" + b"z" * 50 + b"\n\n"]
+    archives = spark.createDataFrame([(f"{i}.zip", _zip({"export/ratings.dat": data})) for i, data in enumerate(members)], "path string, content binary")
+    want = []
+    for i, data in enumerate(members):
+        lines = data.split(b"\n")
+        lines = lines[:-1] if lines[-1] == b"" else lines
+        want += [(f"{i}.zip", no, line.decode("utf-8", errors="replace")) for no, line in enumerate(lines, 1)]
+    for size in (1, 7, 1000):
+        found = unpack_archives(archives, block_bytes=size).select("path", "line_no", "line").collect()
+        assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_main_job_scores_each_archive_as_a_data_set_of_its_own(spark, scratch):
+    """Two made-up exports with held-out rows; the expected scores come from reference SQL over each export's rows."""
+    rng, contents, want = random.Random(5), [], {}
+    for name, users in (("a.zip", 30), ("b.zip", 45)):
+        films = [(m, f"Film {m} ({1990 + m % 3})", "Drama" if m % 2 else "Comedy") for m in range(8)]
+        rows = [(u, m, rng.randint(1, 10) / 2, 1_000_000_000 + rng.randint(0, 9) * 1000) for u in range(users) for m in range(8)]
+        lines = ["::".join(map(str, r)) for r in rows]
+        data = {"export/ratings.dat": "\n".join([*lines, "1::2::3"]).encode(), "export/movies.dat": "\n".join("::".join(map(str, f)) for f in films).encode()}
+        contents.append((name, _zip(data)))
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute("CREATE TABLE ratings (rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT)")
+        con.execute("CREATE TABLE movies (movie_id BIGINT, title VARCHAR, genres VARCHAR)")
+        con.executemany("INSERT INTO ratings VALUES (?, ?, ?, ?, ?)", [(i, *r) for i, r in enumerate(rows, 1)])
+        con.executemany("INSERT INTO movies VALUES (?, ?, ?)", films)
+        want[name] = (len(rows), 1, *con.sql(FINAL_HOLDOUT_SQL).fetchall()[0])
+    spark.createDataFrame(contents, "path string, content binary").write.parquet(f"{scratch}/archives.parquet")
+    found = {r["path"]: tuple(r)[1:] for r in archive_to_final_rmse(spark, scratch).collect()}
+    assert found.keys() == want.keys() and all(w[2] > 0 for w in want.values())
+    for name, scores in want.items():
+        assert found[name] == pytest.approx(scores, abs=1e-9)
+
+
 def test_each_archive_unpacks_in_its_own_task(spark):
     archives = spark.createDataFrame(
         [(f"landing/{i}.zip", _zip({"export/ratings.dat": f"{i}::1::4::100\n".encode()})) for i in range(5)],

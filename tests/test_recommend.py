@@ -6,7 +6,7 @@ import numpy as np
 from given_tables import data_dir
 from pyspark.sql import functions as F
 
-from reelstats.operators import genre_taste, list_quality, similarity, taste
+from reelstats.operators import genre_taste, list_quality, neighbourhood, recommend, similarity, taste
 from reelstats.operators.backtest import yearly_backtest
 from reelstats.plans import model_jobs, recommend_jobs
 from reelstats.plans.prepare import prepared
@@ -41,6 +41,47 @@ def test_similarity_is_symmetric(spark):
     assert both and all(found[a, b] == found[b, a] for a, b in both)
 
 
+def test_neighbours_are_the_same_in_blocks_and_slices(spark, monkeypatch):
+    """User 0 rated all films; the last rows ask for films the user already rated, too."""
+    ratings, _ = made_ratings(spark)
+    train, rows = ratings.where("rating_id % 7 > 0"), ratings.where("rating_id % 7 = 0")
+
+    def predicted():
+        found = neighbourhood.predict_from_neighbours(train, rows, Workspace.create(spark, "test"), 3).collect()
+        return {r["rating_id"]: (round(r["prediction"], 9), r["neighbours"]) for r in found}
+
+    whole = predicted()
+    assert len(whole) == rows.count() and {n for _, n in whole.values()} >= {3}
+    monkeypatch.setattr(similarity, "FILMS_PER_BLOCK", 9)
+    monkeypatch.setattr(neighbourhood, "ROWS_PER_SLICE", 50)
+    assert predicted() == whole
+
+
+def test_list_changes_name_only_films_that_moved(spark):
+    lists = "user_id long, rank int, movie_id long"
+    old = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10)], lists)
+    new = spark.createDataFrame([(1, 1, 10), (1, 2, 12), (3, 1, 11)], lists)
+    titles = spark.createDataFrame([(10, "Ten"), (11, "Eleven")], "movie_id long, name string")
+    found = {tuple(r) for r in recommend.list_changes(old, new, titles).collect()}
+    assert found == {(1, 11, "Eleven", 2, None), (1, 12, None, None, 2), (2, 10, "Ten", 1, None), (3, 11, "Eleven", None, 1)}
+
+
+def test_nightly_lists_change_with_valid_deliveries_only(spark, scratch):
+    """Made-up tables: delivering the same lines again changes nothing, and broken lines alone change no list."""
+    table, _ = made_ratings(spark, users=12, films=25)
+    table.selectExpr("*", "timestamp_seconds(rated_at) AS loaded_at").write.parquet(f"{scratch}/ratings.parquet")
+    spark.range(25).selectExpr("id AS movie_id", "concat('Film ', id, ' (1990)') AS title", "'Drama' AS genres").write.parquet(f"{scratch}/movies.parquet")
+    spark.createDataFrame([], "file string, line_no long, raw binary").write.parquet(f"{scratch}/movie_lines.parquet")
+    good = [("in/ratings-2009-01-01.dat", i, f"{u}::{m}::5::1230768000") for i, (u, m) in enumerate([(1, 3), (99, 4), (99, 5)], 1)]
+    again = [("in/ratings-2009-01-02.dat", no, line) for _, no, line in good]
+    found = []
+    for lines in ([("in/ratings-2009-01-01.dat", 1, "1::2")], good, good + again):
+        spark.createDataFrame(lines, "file string, line_no long, line string").write.mode("overwrite").parquet(f"{scratch}/rating_lines.parquet")
+        found.append({tuple(r) for r in recommend_jobs.nightly_recommendations(spark, scratch).collect()})
+    assert not found[0] and found[1] == found[2]
+    assert sorted(r[4] for r in found[1] if r[0] == 99) == list(range(1, 11)) and all(r[3] is None for r in found[1] if r[0] == 99)
+
+
 def test_later_ratings_change_no_earlier_year(spark):
     ratings, rows = made_ratings(spark)
     last = max(r[4] for r in rows)

@@ -106,16 +106,34 @@ def genre_vocabulary(df: DataFrame) -> list[str]:
     return sorted(r["genre"] for r in names.distinct().collect())
 
 
+def genre_columns(vocabulary: Sequence[str], others: Sequence[str] = ()) -> list[str]:
+    """A column name for each genre; an empty one is named ``(empty)``.
+
+    Tables can't hold names that differ only in case: a genre whose name an
+    earlier genre or one of the ``others`` has gets a number, as in ``action (2)``.
+    """
+    taken, names = {c.lower() for c in others}, []
+    for genre in vocabulary:
+        name, number = genre or "(empty)", 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{genre or '(empty)'} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def multi_hot_genres(df: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Replace ``genres`` with one 0/1 int column per vocabulary entry.
 
     A pure projection: the row count is unchanged and the facts are not
-    shuffled.  Columns are alphabetical; an empty genre is named ``(empty)``.
+    shuffled.  Columns are alphabetical and named by ``genre_columns``.
     Null genres give 0 in every column.
     """
     parts = F.split(F.col("genres"), r"\|")
+    others = [c for c in df.columns if c != "genres"]
     flags = [
-        F.coalesce(F.array_contains(parts, g), F.lit(False)).cast("int").alias(g if g else "(empty)")
-        for g in vocabulary
+        F.coalesce(F.array_contains(parts, g), F.lit(False)).cast("int").alias(name)
+        for g, name in zip(vocabulary, genre_columns(vocabulary, others), strict=True)
     ]
-    return df.select(*[c for c in df.columns if c != "genres"], *flags)
+    return df.select(*others, *flags)

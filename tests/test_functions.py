@@ -118,3 +118,13 @@ def test_multi_hot_genres_flags_every_genre(spark):
     flags = multi_hot_genres(films, names)
     assert flags.columns == ["movie_id", "(empty)", "Comedy", "Drama", "Dramatic"]
     assert sorted(map(tuple, flags.collect())) == [(1, 0, 1, 1, 0), (2, 0, 0, 0, 0), (3, 1, 0, 0, 0), (4, 0, 1, 0, 1)]
+
+
+def test_genres_that_differ_only_in_case_can_be_written(spark, scratch):
+    """Made-up films: one genre in three spellings, one named like another column, and one like the empty genre's column."""
+    rows = [(1, "Action|action"), (2, "ACTION"), (3, "Movie_ID|(empty)"), (4, "")]
+    films = spark.createDataFrame(rows, "movie_id long, genres string")
+    multi_hot_genres(films, genre_vocabulary(films)).write.parquet(f"{scratch}/flags")
+    flags = spark.read.parquet(f"{scratch}/flags")
+    assert flags.columns == ["movie_id", "(empty)", "(empty) (2)", "ACTION", "Action (2)", "Movie_ID (2)", "action (3)"]
+    assert sorted(map(tuple, flags.collect())) == [(1, 0, 0, 0, 1, 0, 1), (2, 0, 0, 1, 0, 0, 0), (3, 0, 1, 0, 0, 1, 0), (4, 1, 0, 0, 0, 0, 0)]

@@ -72,16 +72,17 @@ def enrich(ratings: DataFrame, movies: DataFrame, group: Sequence[str] = ()) ->
 
     Titles are parsed, and a film's frequency counted, once per film before the
     join, not once per rating.  ``ratings`` is read for the counts too, so pass a written table.
+    Users are joined before films: a shuffle for them then carries no titles.
     """
     base = ratings.select(*group, "rating_id", "user_id", "movie_id", "rating", "rated_at")
     items = movies.select(
         *group, "movie_id", title_name(F.col("title")).alias("title"), title_year(F.col("title")).alias("item_year"), "genres"
     )
+    users = entity_counts(base, "user_id", "user_freq", group)
     films = entity_counts(base, "movie_id", "item_freq", group).join(items, [*group, "movie_id"], "left")
-    joined = spread_join(base, films, [*group, "movie_id"], "item_freq", "rating_id")
+    joined = spread_join(base.join(users, [*group, "user_id"], "left"), films, [*group, "movie_id"], "item_freq", "rating_id")
     timed = with_review_week(joined).withColumn("item_age", F.col("review_year") - F.col("item_year"))
-    users = entity_counts(base, "user_id", "user_freq", group)
-    return timed.join(users, [*group, "user_id"], "left").select(*group, *FEATURE_COLUMNS)
+    return timed.select(*group, *FEATURE_COLUMNS)
 
 
 def explode_genres(movies: DataFrame) -> DataFrame:

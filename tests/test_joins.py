@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.features import with_frequency
+from reelstats.operators.features import enrich, with_frequency
 from reelstats.session import session_conf
 
 
@@ -30,3 +30,13 @@ def test_null_and_grouped_keys_keep_their_rows(spark):
     count = {(g, m): sum(r[0] == g and r[2] == m for r in rows) for g in "ab" for m in range(3)}
     assert all(r["n"] == count.get((r["path"], r["movie_id"])) for r in found)
     assert with_frequency(ratings.limit(0), "movie_id", "n").isEmpty()
+
+
+def test_ratings_are_joined_to_users_without_titles(spark, capsys):
+    """A shuffle by user must not carry the films' texts along."""
+    ratings = spark.range(10).selectExpr("id AS rating_id", "id % 3 AS user_id", "id % 2 AS movie_id", "3.0D AS rating", "id AS rated_at")
+    films = spark.range(2).selectExpr("id AS movie_id", "'A (1990)' AS title", "'Drama' AS genres")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        enrich(ratings, films).explain(mode="formatted")
+    nodes = [n for n in capsys.readouterr().out.split("\n\n") if "Exchange" in n and "hashpartitioning(user_id" in n]
+    assert nodes and not any("title" in n for n in nodes)

@@ -7,10 +7,12 @@ import hashlib
 import math
 import random
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelstats.operators.sampling import stratified_sample
 from reelstats.operators.splits import holdout_split
+from reelstats.session import Workspace
 
 
 def _rows(n=3000, seed=5):
@@ -113,3 +115,14 @@ def test_shuffled_coverage_matches_broadcast(spark):
     fast = holdout_split(df, 0.1, 1, keys, "train", "test", uncovered="drop")
     slow = holdout_split(df, 0.1, 1, keys, "train", "test", uncovered="drop", broadcast_limit=0)
     assert sorted(fast.select("rating_id", "split").collect()) == sorted(slow.select("rating_id", "split").collect())
+
+
+def test_splits_are_written_side_by_side(spark, monkeypatch):
+    """With several folders open at once a task needn't sort its rows by folder; the session's own setting comes back."""
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), write(self, path)))
+    before = spark.conf.get(name)
+    rows = spark.range(100).selectExpr("id", "IF(id % 3 = 0, 'a', 'b') AS split")
+    back = Workspace.create(spark, "test").write(rows, "splits", partition_by="split")
+    assert seen[0] >= 4 and spark.conf.get(name) == before
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))

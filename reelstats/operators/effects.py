@@ -10,8 +10,8 @@ penalty ``lam`` either shrinks each effect to ``sum / (n + lam)`` or, in
 Each fitted effect table is written to the job's workspace and read back, so
 the plan of stage s joins s small materialised tables instead of re-deriving
 all earlier stages (which would double the plan at every stage).  Lookups are
-null-safe equi-joins; Spark broadcasts the effect tables its size check
-allows and shuffles (with AQE skew handling) the rest.
+null-safe equi-joins; tables of up to ``FOLD_ABOVE_BYTES`` are broadcast, so
+the rating rows aren't shuffled for them.
 """
 
 from __future__ import annotations
@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 from reelstats.operators.util import join_per_group, null_safe_join
 from reelstats.session import Workspace
 
-# Effect tables larger than this on storage (compressed Parquet, tens of
+# Effect tables larger than this on storage (compressed Parquet, some
 # millions of key values) are not broadcast; fitting past one re-bases the
 # training rows once (see fit_effects).
-FOLD_ABOVE_BYTES = 256 * 1024 * 1024
+FOLD_ABOVE_BYTES = 64 * 1024 * 1024
+
+
+def lookup_table(ws: Workspace, name: str, most_bytes: int = FOLD_ABOVE_BYTES) -> DataFrame:
+    """A written effect table, marked for broadcasting if it has at most ``most_bytes`` on storage."""
+    return F.broadcast(ws.read(name)) if ws.size_bytes(name) <= most_bytes else ws.read(name)
 
 
 def rmse(prediction: Column, target: Column) -> Column:
@@ -110,7 +115,7 @@ class EffectModel:
     @classmethod
     def load(cls, spark: SparkSession, ws: Workspace, keys: Sequence[str], group: Sequence[str] = ()) -> EffectModel:
         mu = ws.read("mu")
-        effects = [ws.read(f"stage={i + 1:02d}-{key}") for i, key in enumerate(keys)]
+        effects = [lookup_table(ws, f"stage={i + 1:02d}-{key}") for i, key in enumerate(keys)]
         return cls(mu, list(keys), effects, tuple(group))
 
 
@@ -156,8 +161,8 @@ def fit_effects(
     rows, start = train, 0
     for i, key in enumerate(keys):
         name = f"stage={i + 1:02d}-{key}"
-        table = ws.write(fit_stage(rows, model, key, target, penalty, mode, start), name)
-        model = model.with_stage(key, table)
+        ws.write(fit_stage(rows, model, key, target, penalty, mode, start), name)
+        model = model.with_stage(key, lookup_table(ws, name, fold_above_bytes))
         later = list(keys[i + 1 :])
         if later and ws.size_bytes(name) > fold_above_bytes:
             looked = model.lookups(rows, start=start)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.effects import EffectModel, fit_effects, rmse
 from reelstats.operators.selection import forward_select, pick
 from reelstats.operators.sweep import best_penalty, offset_sweep_one_fit, penalty_grid, sweep_penalty
-from reelstats.session import Workspace
+from reelstats.session import Workspace, session_conf
 
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 2, 4.0), (3, 3, 3.0)]
 TEST = [(1, 3, 3.0), (2, 2, 3.0), (3, 1, 5.0)]
@@ -157,6 +157,18 @@ def test_rebased_sweep_matches_plain(spark):
         assert b[lam] == pytest.approx(a[lam], abs=1e-9)
 
 
+def test_effects_are_looked_up_without_shuffling_ratings(spark, capsys):
+    """Effect tables above Spark's own size for broadcasts (here 1 byte) but below the model's are broadcast, also once reloaded."""
+    train, test = _frames(spark)
+    ws = Workspace.create(spark, "t-broadcast")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        model = fit_effects(train, ["movie_id", "user_id"], ws)
+        for found in (model, EffectModel.load(spark, ws, ["movie_id", "user_id"])):
+            found.predict(test).explain()
+            plan = capsys.readouterr().out
+            assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_best_penalty_rules(spark):
     sweep = spark.createDataFrame([(0.0, 0.9), (0.1, 0.8), (0.2, 0.8 + 1e-13), (0.3, None)], "penalty double, rmse double")
     assert tuple(best_penalty(sweep).first()) == (0.1, 0.8)

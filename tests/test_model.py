@@ -4,6 +4,7 @@ checked against an independent pandas fit."""
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -157,6 +158,24 @@ def test_rebased_sweep_matches_plain(spark):
         assert b[lam] == pytest.approx(a[lam], abs=1e-9)
 
 
+def test_sweep_writes_no_row_with_a_value_per_penalty(spark):
+    """Only tables with a row per key value may be as wide as the grid."""
+    train = spark.range(3000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id", "id % 3 AS grp", "1.0 + id % 5 AS rating")
+    ws = Workspace.create(spark, "t-narrow")
+    sweep_penalty(spark, train, train, ["movie_id", "user_id", "grp"], penalty_grid(0.0, 3.0, 0.1), ws, fold_above_bytes=0)
+    tables = [spark.read.parquet(str(p)) for p in Path(ws.root).glob("batch=000/*")]
+    wide = [t.count() for t in tables if len(t.columns) > 31]
+    assert wide and max(wide) <= 50 + 7 + 3
+
+
+def test_a_sweep_scores_null_where_a_test_row_has_an_unseen_value(spark):
+    train, _ = _frames(spark)
+    for extra in ([], [(9, 1, 4.0)]):
+        rows = spark.createDataFrame([*TEST, *extra], SCHEMA)
+        found = sweep_penalty(spark, train, rows, ["movie_id", "user_id"], [0.0, 2.0], Workspace.create(spark, "t-unseen")).collect()
+        assert [r["rmse"] for r in found] == (pytest.approx([0.288675, 0.530330], abs=1e-6) if not extra else [None, None])
+
+
 def test_effects_are_looked_up_without_shuffling_ratings(spark, capsys):
     """Effect tables above Spark's own size for broadcasts (here 1 byte) but below the model's are broadcast, also once reloaded."""
     train, test = _frames(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from given_tables import data_dir
 from pyspark.sql import functions as F
@@ -57,6 +59,15 @@ def test_neighbours_are_the_same_in_blocks_and_slices(spark, monkeypatch):
     assert predicted() == whole
 
 
+def test_pairs_of_films_are_not_written_for_predictions(spark):
+    """One made-up user rated all 200 films, so all 39,800 pairs of films have a similarity."""
+    ratings, rows = made_ratings(spark, users=20, films=200)
+    workspace = Workspace.create(spark, "test")
+    neighbourhood.predict_from_neighbours(ratings.where("rating_id % 7 > 0"), ratings.where("rating_id % 7 = 0"), workspace).collect()
+    tables = [path.parent for path in Path(workspace.root.removeprefix("file:")).rglob("_SUCCESS")]
+    assert len(tables) > 3 and all(spark.read.parquet(str(table)).count() <= len(rows) for table in tables)
+
+
 def test_list_changes_name_only_films_that_moved(spark):
     lists = "user_id long, rank int, movie_id long"
     old = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10)], lists)

@@ -37,6 +37,19 @@ def test_blocks_and_slices_give_the_same_similar_films(spark, monkeypatch):
     assert len(key) == 200 and sorted(key) == sorted((*r[:3], r["common"], round(r["similarity"], 9)) for r in sliced)
 
 
+def test_ratings_are_sent_to_few_tasks_however_many_blocks_there_are(spark, monkeypatch):
+    ratings, _ = made_ratings(spark)
+    whole = similarity.similar_films(ratings, Workspace.create(spark, "test"), 5)
+    monkeypatch.setattr(similarity, "FILMS_PER_BLOCK", 2)
+    monkeypatch.setattr(similarity, "LEAST_SHARES", 3)
+    monkeypatch.setattr(similarity, "LEAST_RUNS", 2)
+    workspace = Workspace.create(spark, "test")
+    found = similarity.similar_films(ratings, workspace, 5)
+    key = ["movie_id", "rank", "similar_movie_id", "common"]
+    assert workspace.read("blocks").count() > 12 and found.select(key).exceptAll(whole.select(key)).isEmpty()
+    assert len(workspace.read("compared").inputFiles()) <= 3 * 2
+
+
 def test_similarity_is_symmetric(spark):
     found = {(r[0], r[2]): r[3:] for r in recommend_jobs.similar_films(spark, data_dir("sf0.01")).collect()}
     both = [pair for pair in found if pair[::-1] in found]

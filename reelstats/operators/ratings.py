@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 
+#: Ratings among which one task looks for copies, about.
+ROWS_PER_TASK = 250_000
+
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -32,8 +35,14 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
-    """Each rating_id once, rating non-null and from 0.5 to 5.0 (the five rating columns)."""
+    """Each rating_id once, rating non-null and from 0.5 to 5.0 (the five rating columns).
+
+    ``ratings`` is counted first, so pass a stored table.
+    """
     filtered = ratings.select(*RATING_COLUMNS).where(F.col("rating").between(MIN_RATING, MAX_RATING))
     # Copies are equal in every column, so keeping any row per rating_id is
     # exact; the shuffle is on rating_id, which no skewed user or film affects.
-    return filtered.dropDuplicates(["rating_id"])
+    # It comes first, as few rows are copies: a task that looked for them while
+    # reading would hold nearly all rows of its files.
+    tasks = max(-(-ratings.count() // ROWS_PER_TASK), 1)
+    return filtered.repartition(tasks, "rating_id").dropDuplicates(["rating_id"])

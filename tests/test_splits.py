@@ -10,6 +10,7 @@ import random
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelstats.operators import ratings
 from reelstats.operators.sampling import stratified_sample
 from reelstats.operators.splits import holdout_split
 from reelstats.session import Workspace
@@ -126,3 +127,12 @@ def test_splits_are_written_side_by_side(spark, monkeypatch):
     back = Workspace.create(spark, "test").write(rows, "splits", partition_by="split")
     assert seen[0] >= 4 and spark.conf.get(name) == before
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_copies_are_looked_for_among_few_rows_at_a_time(spark, monkeypatch):
+    """Made-up history: 2,000 ratings, every fourth delivered twice."""
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 100)
+    history = spark.range(2000).selectExpr("id AS rating_id", "id % 7 AS user_id", "id % 5 AS movie_id", "3.5D AS rating", "id AS rated_at")
+    found = ratings.usable_ratings(history.union(history.where("rating_id % 4 = 0")))
+    sizes = found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count"), F.count("*")).first()
+    assert sizes[0] == found.select("rating_id").distinct().count() == 2000 and sizes[1] < 200 and sizes[2] == 25

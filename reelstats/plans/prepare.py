@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.features import MODEL_KEYS, enrich
-from reelstats.operators.ratings import usable_ratings
+from reelstats.operators.ratings import ROWS_PER_TASK, usable_ratings
 from reelstats.operators.splits import holdout_split
-from reelstats.session import Workspace, checkpoint_root
+from reelstats.session import Workspace, checkpoint_root, session_conf
 from reelstats.sources.tables import read_movies, read_ratings, table_path
 
 HOLDOUT_FRACTION = 0.1
@@ -26,6 +26,9 @@ HOLDOUT_SEED = 1
 TEST_FRACTION = 0.2
 TEST_SEED = 2022
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+MERGED_SHARES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 DEV, VALIDATION, TRAIN, TEST = "dev", "validation", "train", "test"
 
 
@@ -55,8 +58,11 @@ class Prepared:
     def features(self) -> DataFrame:
         """Enriched usable ratings (the thirteen feature columns), written once."""
         if "features" not in self._tables:
-            df = enrich(self.ws.write(self.usable(), "usable"), read_movies(self.spark, self.base_dir))
-            self._tables["features"] = self.ws.write(df, "features")
+            usable = self.ws.write(self.usable(), "usable")
+            # A task sorts its share of the ratings to join them, so shares must not grow with the table.
+            tasks = max(-(-usable.count() // ROWS_PER_TASK), int(self.spark.conf.get(SHUFFLE_TASKS)))
+            with session_conf(self.spark, {SHUFFLE_TASKS: str(tasks), MERGED_SHARES: "16m"}):
+                self._tables["features"] = self.ws.write(enrich(usable, read_movies(self.spark, self.base_dir)), "features")
         return self._tables["features"]
 
     def holdout(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.features import enrich, with_frequency
+from reelstats.plans import prepare
 from reelstats.session import session_conf
 
 
@@ -40,3 +41,16 @@ def test_ratings_are_joined_to_users_without_titles(spark, capsys):
         enrich(ratings, films).explain(mode="formatted")
     nodes = [n for n in capsys.readouterr().out.split("\n\n") if "Exchange" in n and "hashpartitioning(user_id" in n]
     assert nodes and not any("title" in n for n in nodes)
+
+
+def test_features_are_joined_in_shares_of_bounded_size(spark, scratch, monkeypatch):
+    """With more ratings there must be more tasks, not larger ones."""
+    monkeypatch.setattr(prepare, "ROWS_PER_TASK", 100)
+    ratings = spark.range(4000).selectExpr("id AS rating_id", "id % 300 AS user_id", "id % 50 AS movie_id", "3.0D AS rating", "id AS rated_at")
+    ratings.withColumn("loaded_at", F.col("rated_at")).write.parquet(f"{scratch}/ratings.parquet")
+    spark.range(50).selectExpr("id AS movie_id", "'A (1990)' AS title", "'Drama' AS genres").write.parquet(f"{scratch}/movies.parquet")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        features = prepare.prepared(spark, scratch).features()
+    shares = [r["count"] for r in features.groupBy(F.input_file_name()).count().collect()]
+    assert sum(shares) == 4000 and max(shares) < 400
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

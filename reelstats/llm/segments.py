@@ -18,6 +18,7 @@ have no pieces and score 0.
 
 from __future__ import annotations
 
+from array import array
 from bisect import insort
 from collections.abc import Callable
 from functools import lru_cache
@@ -38,8 +39,10 @@ from reelstats.llm.batches import bound_batches
 from reelstats.llm.words import Text, WordTable, hash_runs, slices
 
 SPACE = "▁"
-#: Words whose segmentation a worker remembers, the first ones it meets.
-REMEMBERED_WORDS = 2_000_000
+#: Words whose segmentation a worker remembers, the first ones it meets; they take about 70 bytes each.
+REMEMBERED_WORDS = 1_200_000
+#: Text segmented at a time, in bytes; the arrays for it take many times as much memory.
+SEGMENTED_BYTES = 1 << 18
 N_BEST = 3
 
 _CHANGE = StructType([StructField("word", IntegerType()), StructField("ids", ArrayType(IntegerType()))])
@@ -70,11 +73,6 @@ class Lattice:
         self.matches.make_automaton()
         #: Worse than any common piece, so that bytes are a last resort.
         self.byte_score = min(s for _, s in self.pieces.values() if s > -1e8) - 10
-        self.text = [b""] * len(ids)
-        for piece, (i, _) in self.pieces.items():
-            self.text[i] = piece.replace(SPACE, " ").encode()
-        for b, i in enumerate(self.bytes):
-            self.text[i] = bytes([b])
 
     def encode(self, word: str) -> list[int]:
         """The model's own encoding; it puts the first space there itself."""
@@ -128,14 +126,14 @@ class Segmenter:
     def __init__(self, path: str, n: int):
         self.lattice, self.n = Lattice(path), n
         # first id in the pool and number of ids, of the encoding and of the best score; that score; what each alternative loses
-        self.words = WordTable(REMEMBERED_WORDS, 4 + n, np.float64)
+        self.words = WordTable(REMEMBERED_WORDS, [np.uint32] * 4 + [np.float64] * n)
         self.pool = np.empty(0, np.uint32)
 
     def run(self, column: pa.Array) -> list[dict]:
         column = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), SPACE, " ")
         spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, pa.scalar("", pa.large_string()))
         out: list[dict] = []
-        for text in slices(spaced):
+        for text in slices(spaced, SEGMENTED_BYTES):
             out += self._slice(text)
         return out
 
@@ -156,36 +154,44 @@ class Segmenter:
         def word(i: int) -> str:
             return raw[starts[i] : ends[i]].decode().replace(" ", SPACE)
 
-        rows, ids, size = np.full((len(new_keys), 4 + self.n), np.inf), [], len(self.pool)
+        spans, scores = np.empty((4, len(new_keys)), np.uint32), np.full((self.n, len(new_keys)), np.inf)
+        ids, size = array("I"), len(self.pool)
         for k, i in enumerate(new[where].tolist()):
             found = self.lattice.n_best(word(i), self.n)
             encoded, likeliest = self.lattice.encode(word(i)), found[0][1]
-            rows[k, :5] = size, len(encoded), size + len(encoded), len(likeliest), found[0][0]
-            rows[k, 5 : 4 + len(found)] = [found[0][0] - score for score, _ in found[1:]]
-            ids += encoded + likeliest
-            size += len(encoded) + len(likeliest)
-        values[new] = rows[back]
+            ids.extend(encoded)
+            second = size
+            if likeliest != encoded:  # mostly they are the same
+                second += len(encoded)
+                ids.extend(likeliest)
+            spans[:, k] = size, len(encoded), second, len(likeliest)
+            scores[: len(found), k] = [found[0][0], *[found[0][0] - score for score, _ in found[1:]]]
+            size = len(self.pool) + len(ids)
+        for column, found_now in zip(values, [*spans, *scores], strict=True):
+            column[new] = found_now[back]
         pool = np.concatenate((self.pool, np.array(ids, np.uint32)))
         if not self.words.full:
-            self.words.add(new_keys, rows)
+            self.words.add(new_keys, [*spans, *scores])
             self.pool = pool
 
         def joined(at: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+            at, sizes = at.astype(np.int64), sizes.astype(np.int64)
             into = np.concatenate(([0], np.cumsum(sizes)))
             return pool[np.repeat(at - into[:-1], sizes) + np.arange(into[-1])].astype("<u4").tobytes(), into
 
-        (encoded, into), (likeliest, into_likeliest) = (joined(*values[:, k : k + 2].astype(np.int64).T) for k in (0, 2))
+        (encoded, into), (likeliest, into_likeliest) = (joined(*values[k : k + 2]) for k in (0, 2))
+        lost = np.column_stack(values[5:])
         out = []
         bounds = np.searchsorted(starts, offsets)
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             if offsets[row + 1] - offsets[row] == 1:  # only the space put before it
                 out.append({"ids": b"", "n_pieces": 0, "likeliest": b"", "score": 0.0, "others": []})
                 continue
-            score = float(values[a:b, 4].sum())
+            score = float(values[4][a:b].sum())
             out.append({
                 "ids": encoded[4 * into[a] : 4 * into[b]], "n_pieces": int(into[b] - into[a]),
                 "likeliest": likeliest[4 * into_likeliest[a] : 4 * into_likeliest[b]], "score": score,
-                "others": self._others(values[a:b, 5:], score, lambda i, a=a: word(a + i)),
+                "others": self._others(lost[a:b], score, lambda i, a=a: word(a + i)),
             })
         return out
 
@@ -230,11 +236,25 @@ def n_best(path: str, n: int = N_BEST) -> Callable[[Column | str], Column]:
     return arrow_udf(run, RESULT)
 
 
+@lru_cache(maxsize=2)
+def _piece_texts(path: str) -> list[bytes]:
+    """What each id of a model stands for; decoding needs no more of it."""
+    model = SentencePieceProcessor(model_file=path)
+    texts = []
+    for i in range(model.piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            texts.append(bytes([int(piece[3:5], 16)]))
+        else:
+            texts.append(b"" if model.is_control(i) or model.is_unknown(i) or model.is_unused(i) else piece.replace(SPACE, " ").encode())
+    return texts
+
+
 def decoder(path: str) -> Callable[[Column | str], Column]:
     """A function of an ids column (as ``n_best`` gives them): the text they stand for."""
 
     def run(column: pa.Array) -> pa.Array:
-        pieces = _segmenter(path, N_BEST).lattice.text
+        pieces = _piece_texts(path)
         texts = (b"".join([pieces[i] for i in np.frombuffer(x.as_py() or b"", "<u4").tolist()]) for x in column)
         return pa.array([t[1:].decode() for t in texts], pa.string())
 

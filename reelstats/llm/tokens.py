@@ -16,7 +16,9 @@ from tokenizers import Tokenizer
 from reelstats.llm.words import Text, WordTable, pieces, slices
 
 #: Words whose ids a worker remembers: the first ones it meets, which are mostly the common ones.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
+#: Text encoded at a time, in bytes; the arrays for it take many times as much memory.
+ENCODED_BYTES = 1 << 18
 #: How byte-level BPE splits a text into the words that it encodes on their own.
 _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIRST = np.uint64(0x5851F42D4C957F2D)
@@ -68,7 +70,7 @@ class Encoder:
         self._words = tiktoken.Encoding("words", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={})
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
-        self._spans = WordTable(REMEMBERED_WORDS, 2)  # first id in the pool, number of ids
+        self._spans = WordTable(REMEMBERED_WORDS, [np.uint32] * 2)  # first id in the pool, number of ids
         self._pool = np.empty(0, np.uint32)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[Tokens]:
         """The texts' ids in order, some texts at a time; a null text has none."""
-        for text in slices(column):
+        for text in slices(column, ENCODED_BYTES):
             yield self._encode_slice(text)
 
     def _encode_slice(self, text: Text) -> Tokens:
@@ -112,15 +114,16 @@ class Encoder:
             size += len(own)
             pools.append(own)
         new_spans[:, 0] += len(self._pool)
-        spans[new] = new_spans[back]
+        for column, found_now in zip(spans, new_spans.T, strict=True):
+            column[new] = found_now[back]
         pool = np.concatenate(pools)
 
-        sizes = spans[:, 1]
+        at, sizes = (column.astype(np.int64) for column in spans)
         into = np.concatenate(([0], np.cumsum(sizes)))
-        ids = pool[np.repeat(spans[:, 0] - into[:-1], sizes) + np.arange(into[-1])]
+        ids = pool[np.repeat(at - into[:-1], sizes) + np.arange(into[-1])]
         found = Tokens(ids, into[words.offsets])
         if not self._spans.full and not odd.any():
-            self._spans.add(new_keys, new_spans)
+            self._spans.add(new_keys, list(new_spans.T))
             self._pool = pool
         return self._whole(text, found, self._mixed_spaces(text, rows[new], odd[back]))
 

@@ -7,7 +7,7 @@ represented by 64-bit hashes; runs of words by a hash of their hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -145,28 +145,34 @@ def row_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Values (one row of numbers each) by word hash, for the first words added."""
+    """Values (one number of each of ``kinds``) by word hash, for the first words added.
 
-    def __init__(self, most: int, columns: int, dtype: type = np.int64):
+    Each kind of number has an array of its own, so that adding words copies one at a time.
+    """
+
+    def __init__(self, most: int, kinds: Sequence[type]):
         self.most = most
         self.keys = np.empty(0, np.uint64)
-        self.values = np.empty((0, columns), dtype)
+        self.values = [np.empty(0, kind) for kind in kinds]
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(values of each key, which keys are known); the values of the others are 0."""
+    def find(self, keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """(each kind's values of the keys, which keys are known); the values of the others are 0."""
         at = np.searchsorted(self.keys, keys)
         known = at < len(self.keys)
         known[known] = self.keys[at[known]] == keys[known]
-        out = np.zeros((len(keys), self.values.shape[1]), self.values.dtype)
-        out[known] = self.values[at[known]]
-        return out, known
+        at = at[known]
+        found = [np.zeros(len(keys), column.dtype) for column in self.values]
+        for values, column in zip(found, self.values, strict=True):
+            values[known] = column[at]
+        return found, known
 
     @property
     def full(self) -> bool:
         return len(self.keys) >= self.most
 
-    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Remember new keys, given in ascending order."""
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
-        self.values = np.insert(self.values, at, values, axis=0)
+        for i, new in enumerate(values):
+            self.values[i] = np.insert(self.values[i], at, new)

@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelstats.llm import edits, factors, fingerprints, jaccard, language, packing, quality, segments
+from reelstats.llm.tokens import Encoder
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -187,6 +188,25 @@ def test_segmentations_decode_and_rank(documents, rows):
     assert [s for s, _ in lattice.n_best("▁thing", 5)] == sorted(every("▁thing"), reverse=True)[:5]
 
 
+def test_remembered_words_take_little_memory():
+    """A worker keeps them beside all else it holds, as every other worker of its machine does."""
+    for words, most in ((segments.Segmenter(PIECES, 3).words, 64 << 20), (Encoder(BPE)._spans, 16 << 20)):
+        per_word = words.keys.itemsize + sum(column.itemsize for column in words.values)
+        assert words.most * per_word < most
+
+
+def test_words_beyond_those_remembered_are_encoded():
+    # words made up for the test
+    texts = pa.array([" ".join(f"w{k * 7919 % 5000}x" for k in range(a, a + 3000)) for a in range(0, 9000, 1000)])
+    whole = [t.ids.tolist() for t in Encoder(BPE).encode(texts)], segments.Segmenter(PIECES, 3).run(texts)
+    encoder, segmenter = Encoder(BPE), segments.Segmenter(PIECES, 3)
+    encoder._spans.most = segmenter.words.most = 1000
+    few = [[t.ids.tolist() for t in encoder.encode(texts.slice(i, 1))] for i in range(len(texts))]
+    assert sum((ids for text in few for ids in text), []) == sum(whole[0], [])
+    assert [segmenter.run(texts.slice(i, 1))[0] for i in range(len(texts))] == whole[1]
+    assert len(segmenter.words.keys) < 5000
+
+
 def test_token_counts_follow_edits(documents, rows):
     tokenizer = Tokenizer.from_file(BPE)
     change = F.expr("array(named_struct('at', 40, 'removed', 5, 'inserted', ' new  text'), named_struct('at', 900, 'removed', 0, 'inserted', 'q'))")

@@ -98,7 +98,12 @@ def _border_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_blocks(docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """(doc_id, at, n): ``n`` windows from word ``at`` on that an earlier document also has."""
+    """(doc_id, at, n): ``n`` windows from word ``at`` on that an earlier document also has.
+
+    Written to ``workspace``.  The hashes of all blocks, many times as large, are
+    removed before it returns, so they take no disk while texts are cut.
+    """
+    found, workspace = workspace, Workspace.create(docs.sparkSession, "repeated-blocks")
     blocks = workspace.write(
         docs.select("doc_id", "text").mapInArrow(_blocks, "doc_id long, anchor long, content long, at int, n int"), "blocks"
     )
@@ -121,7 +126,10 @@ def repeated_blocks(docs: DataFrame, workspace: Workspace) -> DataFrame:
     )
     earliest = windows.groupBy(key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("last > owner")
     single = windows.join(earliest, key).where("doc_id > owner").select("doc_id", "at", F.lit(1).alias("n"))
-    return whole.union(single)
+    repeated = found.write(whole.union(single), "repeated")
+    for name in ("blocks", "index", "border-windows"):
+        workspace.drop(name)
+    return repeated
 
 
 def _cut(separator: bytes | None):

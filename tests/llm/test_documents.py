@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm import edits, factors, fingerprints, jaccard, language, packing, quality, segments
 from reelstats.llm.tokens import Encoder
+from reelstats.session import checkpoint_root
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -55,6 +57,13 @@ def test_repeated_passages_match_window_search(documents, rows, nothing):
     assert factors.remove_repeats(nothing).count() == 0
 
 
+def test_block_hashes_take_no_disk_while_texts_are_cut(spark, documents):
+    cut = factors.remove_repeats(documents)
+    made = Path(checkpoint_root(spark).removeprefix("file:")) / "reelstats"
+    assert list(made.glob("repeats-*/repeated")) and not list(made.glob("*/blocks")) and not list(made.glob("*/border-windows"))
+    assert cut.count() == documents.count()
+
+
 def test_counts_and_rules(documents, rows, nothing, spark):
     found = {r.doc_id: r for r in quality.judge(documents, []).collect()}
     for i, text in rows:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_name, title_year
 from reelstats.functions.time import nearest_sunday
+from reelstats.operators.effects import FOLD_ABOVE_BYTES, lookup_table
 from reelstats.operators.util import spread_join
+from reelstats.session import Workspace
 
 FEATURE_COLUMNS = [
     "rating_id",
@@ -35,6 +37,9 @@ FEATURE_COLUMNS = [
 # Feature keys of the additive model, in the order the effects are fitted.
 MODEL_KEYS = ["movie_id", "user_id", "item_freq", "item_age", "item_year", "user_freq", "genres"]
 
+# Keys that follow from the film alone, or from the user alone.
+KEYS_TOGETHER = [["movie_id", "item_freq", "item_year", "genres"], ["user_id", "user_freq"]]
+
 
 def parse_titles(movies: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per film: ``name`` (title without the year bracket, trimmed) and ``item_year``."""
@@ -67,12 +72,15 @@ def with_frequency(ratings: DataFrame, key: str, name: str, group: Sequence[str]
     return spread_join(ratings, entity_counts(ratings, key, name, group), [*group, key], name, "rating_id")
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def enrich(ratings: DataFrame, movies: DataFrame, group: Sequence[str] = (), workspace: Workspace | None = None) -> DataFrame:
     """Build the denormalised feature table of ``ratings`` (already cleaned).
 
     Titles are parsed, and a film's frequency counted, once per film before the
     join, not once per rating.  ``ratings`` is read for the counts too, so pass a written table.
     Users are joined before films: a shuffle for them then carries no titles.
+
+    With a ``workspace``, the tables of users and films are written there first,
+    and broadcast unless they are large, so the ratings aren't shuffled for them.
     """
     base = ratings.select(*group, "rating_id", "user_id", "movie_id", "rating", "rated_at")
     items = movies.select(
@@ -80,7 +88,17 @@ def enrich(ratings: DataFrame, movies: DataFrame, group: Sequence[str] = ()) ->
     )
     users = entity_counts(base, "user_id", "user_freq", group)
     films = entity_counts(base, "movie_id", "item_freq", group).join(items, [*group, "movie_id"], "left")
-    joined = spread_join(base.join(users, [*group, "user_id"], "left"), films, [*group, "movie_id"], "item_freq", "rating_id")
+    small = False
+    if workspace:
+        workspace.write(users, "users-rated")
+        workspace.write(films, "films-rated")
+        users, films = lookup_table(workspace, "users-rated"), lookup_table(workspace, "films-rated")
+        small = workspace.size_bytes("films-rated") <= FOLD_ABOVE_BYTES
+    joined = base.join(users, [*group, "user_id"], "left")
+    if small:
+        joined = joined.join(films, [*group, "movie_id"], "left")
+    else:
+        joined = spread_join(joined, films, [*group, "movie_id"], "item_freq", "rating_id")
     timed = with_review_week(joined).withColumn("item_age", F.col("review_year") - F.col("item_year"))
     return timed.select(*group, *FEATURE_COLUMNS)
 

@@ -34,15 +34,16 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     return out.withColumn("usable", usable(F.col("rating")))
 
 
-def usable_ratings(ratings: DataFrame) -> DataFrame:
+def usable_ratings(ratings: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Each rating_id once, rating non-null and from 0.5 to 5.0 (the five rating columns).
 
-    ``ratings`` is counted first, so pass a stored table.
+    ``ratings`` is counted first, so pass a stored table.  A task gets about
+    ``rows_per_task`` of them, ``ROWS_PER_TASK`` if not given.
     """
     filtered = ratings.select(*RATING_COLUMNS).where(F.col("rating").between(MIN_RATING, MAX_RATING))
     # Copies are equal in every column, so keeping any row per rating_id is
     # exact; the shuffle is on rating_id, which no skewed user or film affects.
     # It comes first, as few rows are copies: a task that looked for them while
     # reading would hold nearly all rows of its files.
-    tasks = max(-(-ratings.count() // ROWS_PER_TASK), 1)
+    tasks = max(-(-ratings.count() // (rows_per_task or ROWS_PER_TASK)), 1)
     return filtered.repartition(tasks, "rating_id").dropDuplicates(["rating_id"])

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def stratum_cuts(df: DataFrame, target: str, group: Sequence[str] = ()) -> DataF
 
 def with_stratum(df: DataFrame, target: str, group: Sequence[str] = ()) -> DataFrame:
     cuts = stratum_cuts(df, target, group)
-    x = F.col(target)
-    below = F.size(F.filter(F.col("__cuts"), lambda c: c < x))
+    # There is a cut for each quartile at most; compared one by one, they stay compiled code.
+    below = reduce(Column.__add__, [F.coalesce(F.get("__cuts", F.lit(i)) < F.col(target), F.lit(False)).cast("int") for i in range(len(QUARTILES))])
     return join_per_group(df, cuts, group).withColumn("stratum", F.greatest(F.lit(1), below).cast("int")).drop(
         "__cuts"
     )
@@ -59,18 +60,17 @@ def sample_size(n: Column, fraction: float) -> Column:
     return ((n * F.lit(f.numerator) + F.lit(f.denominator - 1)) / F.lit(f.denominator)).cast("long")
 
 
-def _straddle(hashed: DataFrame, quota: DataFrame, keys: list[str], digits: int) -> DataFrame:
-    """Per stratum, the hash-prefix bucket holding the row at rank ``need``.
+def _bucket_counts(hashed: DataFrame, keys: list[str], digits: int) -> DataFrame:
+    """Rows per stratum and hash prefix, counted in one pass and written: at most 65,536 rows per stratum."""
+    checkpoint_root(hashed.sparkSession)
+    return hashed.groupBy(*keys, F.substring("__h", 1, digits).alias("__bucket")).agg(F.count(F.lit(1)).alias("__cnt")).checkpoint()
 
-    ``quota`` holds (keys, prefix of the previous level, need).  Returns
-    (keys, prefix, need within that bucket, bucket size).
+
+def _straddle(counts: DataFrame, quota: DataFrame, keys: list[str]) -> DataFrame:
+    """Per stratum, the hash-prefix bucket holding the row at rank ``__need`` of ``quota``.
+
+    Returns (keys, prefix, need within that bucket, bucket size).
     """
-    bucket = F.substring("__h", 1, digits)
-    counts = (
-        hashed.join(F.broadcast(quota.select(*keys, "__prefix")), [*keys, "__prefix"])
-        .groupBy(*keys, bucket.alias("__bucket"))
-        .agg(F.count(F.lit(1)).alias("__cnt"))
-    )
     w = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = counts.withColumn("__cum", F.sum("__cnt").over(w)).join(quota.select(*keys, "__need"), keys)
     return running.where((F.col("__cum") - F.col("__cnt") < F.col("__need")) & (F.col("__cum") >= F.col("__need"))).select(
@@ -99,30 +99,27 @@ def stratified_sample(
     rows = with_stratum(df, target, group).withColumn("__h", sample_hash(F.col(id_col), seed))
     hashed = rows.select(*keys, "__h", F.col(id_col).alias("__id"))
 
-    sizes = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    quota = sizes.select(*keys, F.lit("").alias("__prefix"), sample_size(F.col("__n"), fraction).alias("__need"))
-    hashed = hashed.withColumn("__prefix", F.lit(""))
-
-    digits = 0
+    digits = _HEX_STEP
+    counts = _bucket_counts(hashed, keys, digits)
+    quota = counts.groupBy(*keys).agg(sample_size(F.sum("__cnt"), fraction).alias("__need"))
     while True:
-        digits += _HEX_STEP
         # At most one bucket per stratum comes back: a bounded, tiny result.
-        straddle = _straddle(hashed, quota, keys, digits).collect()
+        straddle = _straddle(counts, quota, keys).collect()
         quota = df.sparkSession.createDataFrame(
             [tuple(r[k] for k in keys) + (r["__prefix"], r["__need"]) for r in straddle],
-            hashed.select(*keys, "__prefix").schema.add("__need", "long"),
+            hashed.select(*keys, F.col("__h").alias("__prefix")).schema.add("__need", "long"),
         )
-        hashed = hashed.withColumn("__prefix", F.substring("__h", 1, digits))
+        inside = hashed.withColumn("__prefix", F.substring("__h", 1, digits)).join(F.broadcast(quota), [*keys, "__prefix"])
         if not straddle or max(r["__cnt"] for r in straddle) <= rank_limit or digits >= 32:
             break
+        digits += _HEX_STEP
+        counts = _bucket_counts(inside, keys, digits)
 
     w = Window.partitionBy(*keys).orderBy("__h", "__id")
-    checkpoint_root(df.sparkSession)
     # One threshold row per stratum, written once so that later jobs reading
     # the sample broadcast it instead of re-ranking the straddling buckets.
     ranked = (
-        hashed.join(F.broadcast(quota), [*keys, "__prefix"])
-        .withColumn("__rn", F.row_number().over(w))
+        inside.withColumn("__rn", F.row_number().over(w))
         .where(F.col("__rn") == F.col("__need"))
         .select(*keys, F.col("__h").alias("__th"), F.col("__id").alias("__tid"))
         .checkpoint()

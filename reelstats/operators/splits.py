@@ -16,8 +16,9 @@ never shuffled; when it is large Spark falls back to a shuffled join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.sampling import stratified_sample
@@ -29,19 +30,30 @@ from reelstats.session import checkpoint_root
 BROADCAST_VALUES_LIMIT = 1_000_000
 
 
-def uncovered_values(sampled: DataFrame, keys: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def uncovered_values(
+    sampled: DataFrame, keys: Sequence[str], group: Sequence[str] = (), together: Sequence[Sequence[str]] = ()
+) -> DataFrame:
     """Per key, the values (null included) found on no unsampled row.
 
     Returns (group, keys, ``__g<i>``): the row for key i has ``__g<i>`` = 0
     and its value in column ``keys[i]``.
+
+    ``together`` lists keys that take few values side by side, such as those of
+    a film: the rows are then aggregated once for them all.
     """
-    kept = (~F.col("sampled")).cast("int")
-    sets = [[*group, k] for k in keys]
-    agg = sampled.groupingSets(sets, *group, *keys).agg(
+    sets = [s for s in ([k for k in t if k in keys] for t in together) if s]
+    sets += [[k] for k in keys if not any(k in s for s in sets)]
+    number = {k: i for i, s in enumerate(sets) for k in s}
+    combined = sampled.groupingSets([[*group, *s] for s in sets], *group, *keys).agg(
+        *[F.grouping(s[0]).alias(f"__s{i}") for i, s in enumerate(sets)], F.max((~F.col("sampled")).cast("int")).alias("__kept")
+    )
+    own = F.coalesce(*[F.when(F.col(f"__s{i}") == 0, F.lit(i)) for i in range(len(sets))]).alias("__set")
+    agg = combined.select(*group, *keys, own, "__kept").groupingSets([[*group, "__set", k] for k in keys], *group, "__set", *keys).agg(
         *[F.grouping(k).alias(f"__g{i}") for i, k in enumerate(keys)],
-        F.max(kept).alias("__kept"),
+        F.max("__kept").alias("__kept"),
     )
-    return agg.where(F.col("__kept") == 0).drop("__kept")
+    of_set = reduce(Column.__or__, [(F.col(f"__g{i}") == 0) & (F.col("__set") == number[k]) for i, k in enumerate(keys)])
+    return agg.where((F.col("__kept") == 0) & of_set).drop("__kept", "__set")
 
 
 def coverage_flags(
@@ -50,11 +62,16 @@ def coverage_flags(
     keys: Sequence[str],
     group: Sequence[str] = (),
     broadcast: bool = False,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Add ``covered``: no key value of the row is among ``uncovered``."""
+    """Add ``covered``: no key value of the row is among ``uncovered``.
+
+    ``sizes`` has the number of uncovered values of each key, if known; keys without any need no lookup."""
     out = candidates
     covered = F.lit(True)
     for i, key in enumerate(keys):
+        if sizes is not None and not sizes[i]:
+            continue
         name = f"__unc{i}"
         values = uncovered.where(F.col(f"__g{i}") == 0).select(*group, key).withColumn(name, F.lit(True))
         out = null_safe_join(out, F.broadcast(values) if broadcast else values, group, [key], "left")
@@ -74,13 +91,15 @@ def holdout_split(
     target: str = "rating",
     group: Sequence[str] = (),
     broadcast_limit: int = BROADCAST_VALUES_LIMIT,
+    together: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """Label rows of ``df`` with ``split`` = ``keep_label`` or ``holdout_label``.
 
     With ``uncovered="drop"`` the uncovered sampled rows are left out.  When
     every key has at most ``broadcast_limit`` uncovered values, they are
     broadcast and all rows are labelled in one map-side pass; otherwise only
-    the sampled rows are joined to them by shuffle.
+    the sampled rows are joined to them by shuffle.  ``together`` is as in
+    ``uncovered_values``.
     """
     if uncovered not in ("return", "drop"):
         raise ValueError("uncovered must be 'return' or 'drop'")
@@ -92,13 +111,13 @@ def holdout_split(
     else:
         checkpoint_root(df.sparkSession)
         # Small aggregate written to the checkpoint folder: counted here, then joined.
-        unc = uncovered_values(sampled, cover, group).checkpoint()
+        unc = uncovered_values(sampled, cover, group, together).checkpoint()
         sizes = unc.agg(*[F.count_if(F.col(f"__g{i}") == 0) for i in range(len(cover))]).first()
         if max(sizes) <= broadcast_limit:
-            flagged = coverage_flags(sampled, unc, cover, group, broadcast=True)
+            flagged = coverage_flags(sampled, unc, cover, group, broadcast=True, sizes=sizes)
         else:
             kept = sampled.where(~F.col("sampled")).withColumn("covered", F.lit(True))
-            held = coverage_flags(sampled.where(F.col("sampled")), unc, cover, group)
+            held = coverage_flags(sampled.where(F.col("sampled")), unc, cover, group, sizes=sizes)
             flagged = kept.unionByName(held)
     if uncovered == "drop":
         flagged = flagged.where(~F.col("sampled") | F.col("covered"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.catalogue import upsert_catalogue
 from reelstats.operators.effects import fit_effects, rmse
-from reelstats.operators.features import MODEL_KEYS, enrich
+from reelstats.operators.features import KEYS_TOGETHER, MODEL_KEYS, enrich
 from reelstats.operators.merge import merge_ratings
 from reelstats.operators.ratings import RATING_COLUMNS, usable_ratings
 from reelstats.operators.splits import holdout_split
@@ -113,7 +113,7 @@ def refreshed_features(spark: SparkSession, base_dir: str, ws: Workspace) -> Dat
     """The rebuilt feature table; ``ws`` then also has the merged ``ratings`` and ``movies``."""
     ratings = merged_history(spark, base_dir, ws)
     films = updated_catalogue(spark, base_dir, ws)
-    return ws.write(enrich(ratings.select(*RATING_COLUMNS), films), "features")
+    return ws.write(enrich(ratings.select(*RATING_COLUMNS), films, workspace=ws), "features")
 
 
 def score_incoming_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,9 +176,9 @@ def archive_to_final_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.min_by(F.struct("title", "genres"), F.col("line_no")).alias("f"))
         .select("path", "movie_id", "f.title", "f.genres")
     )
-    features = ws.write(enrich(ws.write(ratings, "ratings"), films, group), "features")
+    features = ws.write(enrich(ws.write(ratings, "ratings"), films, group, ws), "features")
     labelled = holdout_split(
-        features, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_KEYS, "dev", "validation", uncovered="return", group=group
+        features, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_KEYS, "dev", "validation", uncovered="return", group=group, together=KEYS_TOGETHER
     )
     splits = ws.write(labelled, "splits", partition_by="split")
     dev = splits.where(F.col("split") == "dev").drop("split")

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators.features import MODEL_KEYS, enrich
+from reelstats.operators.features import KEYS_TOGETHER, MODEL_KEYS, enrich
 from reelstats.operators.ratings import ROWS_PER_TASK, usable_ratings
 from reelstats.operators.splits import holdout_split
 from reelstats.session import Workspace, checkpoint_root, session_conf
@@ -27,6 +27,7 @@ TEST_FRACTION = 0.2
 TEST_SEED = 2022
 
 SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+READ_TASKS = "spark.sql.files.minPartitionNum"
 MERGED_SHARES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 DEV, VALIDATION, TRAIN, TEST = "dev", "validation", "train", "test"
@@ -53,23 +54,23 @@ class Prepared:
     _tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def usable(self) -> DataFrame:
-        return usable_ratings(read_ratings(self.spark, self.base_dir))
+        return usable_ratings(read_ratings(self.spark, self.base_dir), ROWS_PER_TASK)
 
     def features(self) -> DataFrame:
         """Enriched usable ratings (the thirteen feature columns), written once."""
         if "features" not in self._tables:
             usable = self.ws.write(self.usable(), "usable")
-            # A task sorts its share of the ratings to join them, so shares must not grow with the table.
+            # A task may have to sort its share of the ratings to join them, so shares must not grow with the table.
             tasks = max(-(-usable.count() // ROWS_PER_TASK), int(self.spark.conf.get(SHUFFLE_TASKS)))
-            with session_conf(self.spark, {SHUFFLE_TASKS: str(tasks), MERGED_SHARES: "16m"}):
-                self._tables["features"] = self.ws.write(enrich(usable, read_movies(self.spark, self.base_dir)), "features")
+            with session_conf(self.spark, {SHUFFLE_TASKS: str(tasks), READ_TASKS: str(tasks), MERGED_SHARES: "16m"}):
+                self._tables["features"] = self.ws.write(enrich(usable, read_movies(self.spark, self.base_dir), workspace=self.ws), "features")
         return self._tables["features"]
 
     def holdout(self) -> DataFrame:
         """Feature rows labelled ``dev`` or ``validation``, partitioned by split."""
         if "holdout" not in self._tables:
             labelled = holdout_split(
-                self.features(), HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_KEYS, DEV, VALIDATION, uncovered="return"
+                self.features(), HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_KEYS, DEV, VALIDATION, uncovered="return", together=KEYS_TOGETHER
             )
             self._tables["holdout"] = self.ws.write(labelled, "holdout", partition_by="split")
         return self._tables["holdout"]
@@ -83,7 +84,9 @@ class Prepared:
     def train_test(self) -> DataFrame:
         """Development rows labelled ``train`` or ``test``; uncovered test rows dropped."""
         if "train_test" not in self._tables:
-            labelled = holdout_split(self.dev(), TEST_FRACTION, TEST_SEED, MODEL_KEYS, TRAIN, TEST, uncovered="drop")
+            labelled = holdout_split(
+                self.dev(), TEST_FRACTION, TEST_SEED, MODEL_KEYS, TRAIN, TEST, uncovered="drop", together=KEYS_TOGETHER
+            )
             self._tables["train_test"] = self.ws.write(labelled, "train_test", partition_by="split")
         return self._tables["train_test"]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.features import enrich, with_frequency
 from reelstats.plans import prepare
-from reelstats.session import session_conf
+from reelstats.session import Workspace, session_conf
 
 
 def test_a_frequent_film_is_joined_by_many_tasks(spark):
@@ -43,6 +43,20 @@ def test_ratings_are_joined_to_users_without_titles(spark, capsys):
     assert nodes and not any("title" in n for n in nodes)
 
 
+def test_ratings_are_not_shuffled_for_small_tables(spark, capsys):
+    """Counts per user and film are broadcast, whatever size Spark expects them to have."""
+    ratings = spark.range(500).selectExpr(
+        "id AS rating_id", "IF(id % 7 = 0, NULL, id % 30) AS user_id", "id % 20 AS movie_id", "3.0D AS rating", "id AS rated_at"
+    )
+    films = spark.range(15).selectExpr("id AS movie_id", "'A (1990)' AS title", "'Drama' AS genres")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = enrich(ratings, films, workspace=Workspace.create(spark, "test"))
+        found.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        key = lambda row: row["rating_id"]
+        assert sorted(found.collect(), key=key) == sorted(enrich(ratings, films).collect(), key=key)
+
+
 def test_features_are_joined_in_shares_of_bounded_size(spark, scratch, monkeypatch):
     """With more ratings there must be more tasks, not larger ones."""
     monkeypatch.setattr(prepare, "ROWS_PER_TASK", 100)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import ratings
 from reelstats.operators.sampling import stratified_sample
-from reelstats.operators.splits import holdout_split
+from reelstats.operators.splits import holdout_split, uncovered_values
 from reelstats.session import Workspace
 
 
@@ -118,6 +118,14 @@ def test_shuffled_coverage_matches_broadcast(spark):
     assert sorted(fast.select("rating_id", "split").collect()) == sorted(slow.select("rating_id", "split").collect())
 
 
+def test_keys_aggregated_together_have_the_same_uncovered_values(spark):
+    sampled = stratified_sample(spark.createDataFrame(_rows(), SCHEMA), 0.3, 1)
+    keys = ["movie_id", "user_id", "item_year"]
+    alone = uncovered_values(sampled, keys).collect()
+    together = uncovered_values(sampled, keys, together=[["movie_id", "item_year", "other"]]).collect()
+    assert alone and sorted(alone, key=str) == sorted(together, key=str)
+
+
 def test_splits_are_written_side_by_side(spark, monkeypatch):
     """With several folders open at once a task needn't sort its rows by folder; the session's own setting comes back."""
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet

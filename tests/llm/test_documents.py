@@ -58,9 +58,10 @@ def test_repeated_passages_match_window_search(documents, rows, nothing):
 
 
 def test_block_hashes_take_no_disk_while_texts_are_cut(spark, documents):
-    cut = factors.remove_repeats(documents)
     made = Path(checkpoint_root(spark).removeprefix("file:")) / "reelstats"
-    assert list(made.glob("repeats-*/repeated")) and not list(made.glob("*/blocks")) and not list(made.glob("*/border-windows"))
+    before = set(made.glob("*/*"))
+    cut = factors.remove_repeats(documents)
+    assert [table.name for table in set(made.glob("*/*")) - before] == ["repeated"]
     assert cut.count() == documents.count()
 
 

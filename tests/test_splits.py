@@ -120,9 +120,9 @@ def test_shuffled_coverage_matches_broadcast(spark):
 
 def test_keys_aggregated_together_have_the_same_uncovered_values(spark):
     sampled = stratified_sample(spark.createDataFrame(_rows(), SCHEMA), 0.3, 1)
-    keys = ["movie_id", "user_id", "item_year"]
+    keys = ["movie_id", "user_id", "item_year", "rating_id"]
     alone = uncovered_values(sampled, keys).collect()
-    together = uncovered_values(sampled, keys, together=[["movie_id", "item_year", "other"]]).collect()
+    together = uncovered_values(sampled, keys, together=[["movie_id", "item_year", "other"], ["user_id", "rating_id"]]).collect()
     assert alone and sorted(alone, key=str) == sorted(together, key=str)
 
 
